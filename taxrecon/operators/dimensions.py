@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql import functions as F
 
 from taxrecon.schemas import RATE_MATRIX, STATE_RATES
@@ -87,6 +89,7 @@ def interstate_rate(origin: str, destination: str) -> Decimal:
 
 
 def rate_matrix_rows(in_state: dict) -> list[tuple]:
+    """The matrix cells as Python tuples (for tests and small lookups on the driver)."""
     rows = []
     for origin in STATES:
         for destination in STATES:
@@ -98,22 +101,41 @@ def rate_matrix_rows(in_state: dict) -> list[tuple]:
     return rows
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small fixed table as a local relation (one Arrow batch, no Python workers).
+
+    The planner knows the relation's size, so joins broadcast it.
+    """
+    arrow_schema = to_arrow_schema(schema)
+    columns = list(zip(*rows)) if rows else [() for _ in schema.fields]
+    table = pa.Table.from_arrays([pa.array(list(c), type=f.type)
+                                  for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+    return spark.createDataFrame(table)
+
+
+def rate_matrix(spark: SparkSession, in_state: dict) -> DataFrame:
+    """The 27 x 27 matrix generated from the interstate rule and the in-state cells.
+
+    A fixed-size (729-row) local relation, safe to broadcast.
+    """
+    return literal_rows(spark, rate_matrix_rows(in_state), RATE_MATRIX)
+
+
 def icms_rate_matrix(spark: SparkSession) -> DataFrame:
     """The 729-cell effective-dated rate matrix used by the subsidy analysis."""
-    return spark.createDataFrame(rate_matrix_rows(IN_STATE_RATES), RATE_MATRIX)
+    return rate_matrix(spark, IN_STATE_RATES)
 
 
 def database_rate_matrix(spark: SparkSession) -> DataFrame:
     """The older analysis's copy of the matrix (three in-state cells differ)."""
     cells = dict(IN_STATE_RATES)
     cells.update(DATABASE_IN_STATE_OVERRIDES)
-    return spark.createDataFrame(rate_matrix_rows(cells), RATE_MATRIX)
+    return rate_matrix(spark, cells)
 
 
 def rate_snapshot_2025(spark: SparkSession) -> DataFrame:
     """One undated rate per pair, with the 2025 in-state rates."""
-    cells = {uf: (rate, None, None) for uf, rate in IN_STATE_RATES_2025.items()}
-    return spark.createDataFrame(rate_matrix_rows(cells), RATE_MATRIX)
+    return rate_matrix(spark, {uf: (rate, None, None) for uf, rate in IN_STATE_RATES_2025.items()})
 
 
 def state_rate_rows() -> list[tuple]:
@@ -128,7 +150,7 @@ def state_rate_rows() -> list[tuple]:
 
 def state_rates(spark: SparkSession) -> DataFrame:
     """State rates dimension (percent): uf, old_rate, new_rate, effective_date."""
-    return spark.createDataFrame(state_rate_rows(), STATE_RATES)
+    return literal_rows(spark, state_rate_rows(), STATE_RATES)
 
 
 def state_rate(uf: str) -> tuple[Decimal, Decimal, dt.date | None]:

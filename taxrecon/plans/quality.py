@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from taxrecon.functions import codes, routes
 from taxrecon.functions.text import ascii_int
@@ -88,7 +89,9 @@ def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = set(spark.read.parquet(table_path(tables_dir, "fiscal_items")).columns)
     rows = [(feature, col, col in stored) for feature, cols in REQUIRED_COLUMNS.items()
             for col in cols]
-    return spark.createDataFrame(rows, "feature string, column_name string, present boolean")
+    schema = StructType([StructField("feature", StringType()), StructField("column_name", StringType()),
+                         StructField("present", BooleanType())])
+    return dimensions.literal_rows(spark, rows, schema)
 
 
 # ---------------------------------------------------------------- routes

@@ -49,9 +49,17 @@ DETAIL_OUTPUT = sub.DETAIL_COLUMNS
 
 
 def subsidy_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the subsidy report: the detail partitioned by year, the pivot beside it."""
+    """Write the subsidy report: the detail partitioned by year, the pivot beside it.
+
+    The pivot is computed from the written detail (three columns of it), so the
+    item sheets are scanned and parsed once and the summary's lineage starts at
+    the written table.
+    """
     d = detail(spark, tables_dir).select(*DETAIL_OUTPUT)
-    return sinks.write_report_pair(d, sub.pivot_report(d), out_dir, detail_partition_by=["year"])
+    detail_path = sinks.write_table(d, f"{out_dir}/detail", partition_by=["year"])
+    written = sinks.read_back(spark, detail_path, d)
+    summary_path = sinks.write_table(sub.pivot_report(written), f"{out_dir}/summary")
+    return {"detail": detail_path, "summary": summary_path}
 
 
 # ---------------------------------------------------------------- detail and codes
