@@ -48,10 +48,13 @@ def write_csv(df: DataFrame, export_dir: str, kind: str, run_date: dt.date | Non
        .option("header", True).option("sep", ",").option("encoding", "UTF-8")
        .option("quoteAll", False).option("nullValue", "").option("emptyValue", "")
        .option("dateFormat", "yyyy-MM-dd")
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("sep", ",")
-            .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
