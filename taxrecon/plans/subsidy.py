@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxrecon.functions import formats
 from taxrecon.functions.dates import period_year
+from taxrecon.functions.text import ascii_int as ascii_int_col
 from taxrecon.operators import approx, dimensions
 from taxrecon.operators import subsidy as sub
 from taxrecon.operators.topk import top_k
@@ -400,3 +401,54 @@ def approx_distinct_participants(spark: SparkSession, tables_dir: str) -> DataFr
     rows = items(spark, tables_dir)
     return approx.distinct_estimate(rows.withColumn("year", period_year("period")),
                                     ["cnpj", "year"], "participant_code", "participants_estimate")
+
+
+# ---------------------------------------------------------------- review aids
+
+def subsidy_by_cfop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subsidy difference per operation code and year, with the code's description.
+
+    The CFOP dimension has a fixed size and is broadcast; the detail is
+    aggregated before the lookup, so the join sees one row per (code, year).
+    """
+    totals = (detail(spark, tables_dir).groupBy("cfop", "year")
+              .agg(F.count(F.lit(1)).alias("item_rows"),
+                   sub.money(F.sum("icms_difference")).alias("difference_total")))
+    lookup = dimensions.cfop_dimension(read_table(spark, tables_dir, "cfop_codes"))
+    lookup = lookup.select(ascii_int_col("cfop").alias("_code"),
+                           F.col("description").alias("cfop_description"))
+    lookup = lookup.groupBy("_code").agg(F.min("cfop_description").alias("cfop_description"))
+    joined = totals.join(F.broadcast(lookup), F.col("cfop") == F.col("_code"), "left")
+    return joined.select("cfop", "year", "cfop_description", "item_rows", "difference_total")
+
+
+SUBSIDY_BY_CFOP_SQL = f"""
+WITH {SUBSIDY_CTE},
+codes AS (SELECT {ascii_int('cfop')} AS code, MIN(COALESCE(description, '')) AS d
+          FROM cfop_codes GROUP BY 1)
+SELECT s.cfop, s.year, c.d AS cfop_description, COUNT(*)::BIGINT AS item_rows,
+       CAST(SUM(s.icms_difference) AS DECIMAL(18,2)) AS difference_total
+FROM subsidy_detail s LEFT JOIN codes c ON c.code = s.cfop
+GROUP BY s.cfop, s.year, c.d
+"""
+
+
+def rate_snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subsidy difference per year and treatment under the dated matrix and under the
+    2025 snapshot of in-state rates, side by side, to show how much of a claim
+    depends on the rate table chosen."""
+    rows = items(spark, tables_dir)
+    dated = sub.by_year_and_treatment(
+        sub.subsidy_detail(rows, dimensions.icms_rate_matrix(spark)))
+    snapshot = sub.by_year_and_treatment(
+        sub.subsidy_detail(rows, dimensions.rate_snapshot_2025(spark)))
+    keys = ["year", "cst_treatment_label"]
+    joined = dated.alias("a").join(snapshot.alias("b"), [
+        F.col("a.year") == F.col("b.year"),
+        F.col("a.cst_treatment_label").eqNullSafe(F.col("b.cst_treatment_label"))], "inner")
+    return joined.select(*[F.col(f"a.{k}").alias(k) for k in keys],
+                         F.col("a.item_rows").alias("item_rows"),
+                         F.col("a.difference_total").alias("dated_difference"),
+                         F.col("b.difference_total").alias("snapshot_difference"),
+                         sub.money(F.col("b.difference_total") - F.col("a.difference_total"))
+                         .alias("change"))
