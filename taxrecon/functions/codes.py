@@ -54,8 +54,17 @@ TREATMENT_DIMENSION = {
 }
 
 
+_MAPS: dict[tuple, Column] = {}
+
+
 def _literal_map(mapping: dict) -> Column:
-    return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    """A literal map column, built once per process (one parsed SQL expression)."""
+    key = tuple(mapping.items())
+    if key not in _MAPS:
+        def quote(v):
+            return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+        _MAPS[key] = F.expr("map(" + ", ".join(f"{quote(k)}, {quote(v)}" for k, v in key) + ")")
+    return _MAPS[key]
 
 
 def cst_origin(c) -> Column:

@@ -84,7 +84,8 @@ def effective_rate(stated="stated_rate", on="period_date"):
 
 def icms_difference(value="operation_value", rate_col="effective_rate", icms="icms_value"):
     """round(round(value * rate / 100, 2) - icms, 2); a null result counts as 0."""
-    due = F.round(F.col(value) * F.col(rate_col) * F.lit(CENT), 2)
+    rate_col = F.col(rate_col) if isinstance(rate_col, str) else rate_col
+    due = F.round(F.col(value) * rate_col * F.lit(CENT), 2)
     return money(F.coalesce(F.round(due - F.col(icms), 2), F.lit(0)))
 
 
@@ -94,20 +95,27 @@ def subsidy_detail(items: DataFrame, rates: DataFrame, through_year: int = 2024,
 
     The year cut-off is cumulative (every year up to and including it) and is
     read from the period text, so it survives a period that is not a real date.
+    The chain is one filter, one projection, the broadcast rate lookup and one
+    final projection.
     """
     require_feature(items, "subsidy", "icms_calculation", "route_split")
     cfop, year = ascii_int("cfop"), period_year("period")
-    kept = items.filter((cfop >= 5000) & (year <= through_year))
-    detail = (with_cst_parts(kept)
-              .withColumns({"cfop": cfop, "year": year, "period_date": period_date("period"),
-                            "route": routes.home_route("route", home_route)})
-              .withColumn("uf_origin", routes.raw_field("route", 0))
-              .withColumn("uf_destination",
-                          F.coalesce(routes.raw_field("route", 1), F.col("uf_origin"))))
-    detail = rate_lookup(detail, rates, broadcast=broadcast_rates)
-    detail = detail.withColumn("effective_rate", rate(effective_rate()))
-    detail = detail.withColumn("icms_difference", icms_difference())
-    return detail.select(*DETAIL_COLUMNS, *[c for c in ("participant_code",) if c in items.columns])
+    treatment = codes.cst_treatment("cst")
+    route = routes.home_route("route", home_route)
+    origin = routes.raw_field(route, 0)
+    extra = [c for c in ("participant_code",) if c in items.columns]
+    prepared = items.filter((cfop >= 5000) & (year <= through_year)).select(
+        "cnpj", "source_file", "source_row", "period", period_date("period").alias("period_date"),
+        year.alias("year"), cfop.alias("cfop"), treatment.alias("cst_treatment"),
+        codes.treatment_label(treatment).alias("cst_treatment_label"), route.alias("route"),
+        origin.alias("uf_origin"),
+        F.coalesce(routes.raw_field(route, 1), origin).alias("uf_destination"),
+        "operation_value", "stated_rate", "icms_value", *extra)
+    joined = rate_lookup(prepared, rates, broadcast=broadcast_rates)
+    rated = rate(effective_rate())
+    return joined.select(
+        *DETAIL_COLUMNS[:14], rated.alias("effective_rate"), "icms_value",
+        icms_difference(rate_col=rated).alias("icms_difference"), *extra)
 
 
 def rate_profile(items: DataFrame) -> DataFrame:

@@ -49,18 +49,23 @@ def detail(spark: SparkSession, tables_dir: str, through_year: int = THROUGH_YEA
 DETAIL_OUTPUT = sub.DETAIL_COLUMNS
 
 
-def subsidy_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the subsidy report: the detail partitioned by year, the pivot beside it.
+def write_subsidy_report(d: DataFrame, out_dir: str) -> tuple[DataFrame, dict[str, str]]:
+    """Write a subsidy detail partitioned by year and its pivot beside it.
 
     The pivot is computed from the written detail (three columns of it), so the
     item sheets are scanned and parsed once and the summary's lineage starts at
-    the written table.
+    the written table.  Returns the written detail and the two paths.
     """
-    d = detail(spark, tables_dir).select(*DETAIL_OUTPUT)
+    spark = d.sparkSession
     detail_path = sinks.write_table(d, f"{out_dir}/detail", partition_by=["year"])
     written = sinks.read_back(spark, detail_path, d)
     summary_path = sinks.write_table(sub.pivot_report(written), f"{out_dir}/summary")
-    return {"detail": detail_path, "summary": summary_path}
+    return written, {"detail": detail_path, "summary": summary_path}
+
+
+def subsidy_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the subsidy report for the item sheets in ``tables_dir``."""
+    return write_subsidy_report(detail(spark, tables_dir).select(*DETAIL_OUTPUT), out_dir)[1]
 
 
 # ---------------------------------------------------------------- detail and codes
@@ -86,9 +91,8 @@ def icms_subsidy_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs the report job (detail partitioned by year, pivot beside it) and
     returns the written detail.
     """
-    paths = subsidy_report(spark, tables_dir, run_dir(spark, "icms_subsidy_report"))
-    shape = detail(spark, tables_dir).select(*DETAIL_OUTPUT)
-    return sinks.read_back(spark, paths["detail"], shape)
+    d = detail(spark, tables_dir).select(*DETAIL_OUTPUT)
+    return write_subsidy_report(d, run_dir(spark, "icms_subsidy_report"))[0]
 
 
 ICMS_SUBSIDY_DETAIL_SQL = f"""
