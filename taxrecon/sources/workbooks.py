@@ -156,19 +156,47 @@ def _arrow_batch(files, rows, cells) -> pa.RecordBatch:
         names=["source_file", "source_row", "cells"])
 
 
-def read_workbooks(spark: SparkSession, paths: list[str] | str, relative_to: str | None = None) -> DataFrame:
-    """String rows of the first sheet of every workbook in ``paths`` (files or folders).
+XLSX_GLOB = "*.[xX][lL][sS][xX]"
 
-    ``source_file`` is the file path, made relative to ``relative_to`` when given.
+
+def workbook_files(spark: SparkSession, paths: list[str] | str,
+                   max_bytes: int | None = None) -> DataFrame:
+    """(path, content) of the ``.xlsx`` files under ``paths``.
+
+    The size cap is a filter on ``length``, which the binary-file source applies
+    before opening a file, so oversized files are never read.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", XLSX_GLOB)
              .option("recursiveFileLookup", "true").load(paths))
-    rows = files.select("path", "content").mapInArrow(_parse_files, SHEET_ROWS)
+    if max_bytes is not None:
+        files = files.filter(F.col("length") <= max_bytes)
+    return files.select("path", "content")
+
+
+def parse_workbooks(files: DataFrame, relative_to: str | None = None,
+                    spread: int | None = None) -> DataFrame:
+    """String rows of the first sheet of every (path, content) workbook.
+
+    Small files are packed several to a scan task; ``spread`` re-deals them
+    over that many tasks by path so parsing uses every core.
+    """
+    if spread:
+        files = files.repartition(spread, "path")
+    rows = files.mapInArrow(_parse_files, SHEET_ROWS)
     if relative_to:
         rows = rows.withColumn("source_file", _relative(F.col("source_file"), relative_to))
     return rows
 
 
+def read_workbooks(spark: SparkSession, paths: list[str] | str, relative_to: str | None = None) -> DataFrame:
+    """String rows of the first sheet of every workbook in ``paths`` (files or folders).
+
+    ``source_file`` is the file path, made relative to ``relative_to`` when given.
+    """
+    return parse_workbooks(workbook_files(spark, paths), relative_to,
+                           spread=spark.sparkContext.defaultParallelism)
+
+
 def _typed(value: Column, dtype) -> Column:
     """Cast sheet text to a declared type; numbers in date columns are serial dates."""
     if isinstance(dtype, StringType):
@@ -207,19 +235,15 @@ def _relative(path_col: Column, root: str) -> Column:
 def ingest_uploads(spark: SparkSession, upload_root: str, uploads: DataFrame) -> DataFrame:
     """Read every workbook under ``upload_root`` that the manifest accepts.
 
-    The folder is listed from file metadata only (no contents), matched with
-    the manifest's accepted paths (extension and size cap), and only those
-    files are then opened.  Each row carries the file's declared sheet kind.
+    The manifest's rules are applied in the scan itself (extension glob, size
+    filter on file length), so rejected files are never opened; the accepted
+    manifest rows then supply each file's declared sheet kind.
     """
     from taxrecon.sources import manifest
-    accepted = manifest.screen(uploads).filter(F.col("accepted")).select("path")
-    present = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(upload_root).select(_relative(F.col("path"), upload_root).alias("path")))
-    paths = [f"{upload_root.rstrip('/')}/{r['path']}"
-             for r in present.join(accepted, "path", "left_semi").collect()]
-    if not paths:
-        return spark.createDataFrame([], SHEET_ROWS).withColumn(
-            "declared_kind", F.lit(None).cast("string"))
-    rows = read_workbooks(spark, paths, relative_to=upload_root)
+    accepted = (manifest.screen(uploads).filter(F.col("accepted"))
+                .select(F.col("path").alias("source_file")))
     kinds = uploads.select(F.col("path").alias("source_file"), "declared_kind")
-    return rows.join(kinds, "source_file", "left")
+    files = workbook_files(spark, upload_root, max_bytes=manifest.MAX_BYTES)
+    rows = parse_workbooks(files, relative_to=upload_root,
+                           spread=spark.sparkContext.defaultParallelism)
+    return rows.join(accepted, "source_file", "left_semi").join(kinds, "source_file", "left")

@@ -171,3 +171,13 @@ def test_rate_maintenance_laws(spark):
 def test_matrix_schema(spark):
     assert dimensions.icms_rate_matrix(spark).schema == RATE_MATRIX
     assert DIFAL_ASSESSMENT["uf"].dataType.simpleString() == "string"
+
+
+def test_rate_snapshot_comparison_consistent(spark):
+    out = subsidy_jobs.rate_snapshot_comparison(spark, SF).collect()
+    by_year = {(r["year"], r["cst_treatment_label"]): (r["item_rows"], r["difference_total"])
+               for r in subsidy_jobs.icms_subsidy_by_year(spark, SF).collect()}
+    assert {(r["year"], r["cst_treatment_label"]) for r in out} == set(by_year)
+    for r in out:
+        assert (r["item_rows"], r["dated_difference"]) == by_year[(r["year"], r["cst_treatment_label"])]
+        assert r["change"] == r["snapshot_difference"] - r["dated_difference"]
