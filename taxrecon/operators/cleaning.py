@@ -26,12 +26,6 @@ def fold_text_columns(df: DataFrame, exclude=("source_file",)) -> DataFrame:
     return df.withColumns({c: fold_upper(c) for c in text_columns(df, exclude)})
 
 
-def null_column_counts(df: DataFrame) -> DataFrame:
-    """(column_name, non_null) for every column, from one aggregate pass."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns])
-    return counts.unpivot([], df.columns, "column_name", "non_null")
-
-
 def all_null_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Columns of ``df`` with no value in any row ('' counts as a value).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -34,21 +35,29 @@ def _items(spark, tables_dir):
 def typed_ingest(items: DataFrame, out_dir: str) -> dict[str, str]:
     """Write passing rows as a typed table partitioned by year, and failing rows with
     the names of their failed rules to a quarantine table.  Each run overwrites both
-    tables whole, so a rerun after a stop leaves the same tables."""
-    flagged = quality.with_rule_flags(items)
-    typed = flagged.filter(~F.col("quarantined"))
-    quarantined = flagged.filter(F.col("quarantined")).withColumn("failed_rules",
-                                                                  quality.failed_rules())
-    return {
-        "typed": sinks.write_table(typed, f"{out_dir}/typed", partition_by=["year"]),
-        "quarantine": sinks.write_table(quarantined, f"{out_dir}/quarantine"),
-    }
+    tables whole, so a rerun after a stop leaves the same tables.
+
+    The flagged rows are persisted (memory, spilling to disk) for the two writes,
+    so the sheets are scanned and parsed once.
+    """
+    flagged = quality.with_rule_flags(items).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = flagged.filter(~F.col("quarantined"))
+        quarantined = flagged.filter(F.col("quarantined")).withColumn("failed_rules",
+                                                                      quality.failed_rules())
+        return {
+            "typed": sinks.write_table(typed, f"{out_dir}/typed", partition_by=["year"]),
+            "quarantine": sinks.write_table(quarantined, f"{out_dir}/quarantine"),
+        }
+    finally:
+        flagged.unpersist()
 
 
 def fiscal_items_typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, validated items: the typed and the quarantine tables read back together."""
-    paths = typed_ingest(_items(spark, tables_dir), run_dir(spark, "fiscal_items_typed"))
-    shape = quality.with_rule_flags(_items(spark, tables_dir)).select(*FLAG_COLUMNS)
+    items = _items(spark, tables_dir)
+    paths = typed_ingest(items, run_dir(spark, "fiscal_items_typed"))
+    shape = quality.with_rule_flags(items).select(*FLAG_COLUMNS)
     return (sinks.read_back(spark, paths["typed"], shape)
             .unionByName(sinks.read_back(spark, paths["quarantine"], shape)))
 

@@ -181,3 +181,50 @@ def test_rate_snapshot_comparison_consistent(spark):
     for r in out:
         assert (r["item_rows"], r["dated_difference"]) == by_year[(r["year"], r["cst_treatment_label"])]
         assert r["change"] == r["snapshot_difference"] - r["dated_difference"]
+
+
+def _invoice_by_hand(text):
+    """The five rules, written directly with Python's Unicode-aware regular expressions."""
+    import re
+    if text is None:
+        return None, None
+    rules = [r"\b(\d{4,9})\s*N\.?F", r"(?i)\bNF(?:\s*N[ÚU]MERO)?[:\s]*([0-9]{4,9})",
+             r"^(\d{4,9})\s*-", r"\b(\d{4,9})\b"]
+    for number, pattern in enumerate(rules, start=1):
+        m = re.search(pattern, text)
+        if m:
+            return m.group(1), number
+    runs = [int(x) for x in re.findall(r"\b(\d{4,18})\b", text) if x.isascii()]
+    return (str(max(runs)), 5) if runs else (None, None)
+
+
+def test_invoice_numbers_match_direct_rules(spark):
+    from taxrecon.plans import inputs
+    rows = inputs.invoice_number_extract(spark, SF).collect()
+    assert rows
+    for r in rows:
+        assert (r["invoice_number"], r["rule"]) == _invoice_by_hand(r["folded_narrative"]), r
+
+
+def test_invoice_match_against_pandas(spark):
+    from taxrecon.operators.cleaning import drop_metadata_rows
+    from taxrecon.plans import inputs
+    from taxrecon.sources.tables import read_table
+    got = Counter(tuple(r) for r in inputs.ledger_invoice_match(spark, SF).collect())
+    cand = inputs.candidates(spark, SF).filter("invoice_number IS NOT NULL").collect()
+    fiscal = drop_metadata_rows(read_table(spark, SF, "fiscal_inputs")).collect()
+    by_key = defaultdict(list)
+    for f in fiscal:
+        doc = f["document_number"]
+        if doc is not None and doc.isascii() and doc.isdigit():
+            by_key[(f["cnpj"], int(doc))].append(f)
+    expected = Counter()
+    for c in cand:
+        matches = by_key.get((c["cnpj"], int(c["invoice_number"])), [])
+        base = (c["cnpj"], c["source_file"], c["source_row"], c["invoice_number"], c["closing_balance"])
+        if not matches:
+            expected[base + (None, None, None, None)] += 1
+        for f in matches:
+            expected[base + (f["source_file"], f["source_row"], f["document_number"],
+                             f["item_value"])] += 1
+    assert got == expected
