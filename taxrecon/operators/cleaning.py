@@ -68,6 +68,12 @@ def metadata_rows_by_file(df: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "source_file", "metadata_rows"))
 
 
+def present_columns(df: DataFrame, columns) -> DataFrame:
+    """Tolerant projection: the listed columns that ``df`` has, in list order."""
+    have = set(df.columns)
+    return df.select(*[c for c in columns if c in have])
+
+
 def snake_case(header: str) -> str:
     """A sheet header as a snake_case column name (accents kept out)."""
     plain = unicodedata.normalize("NFKD", header).encode("ascii", "ignore").decode()

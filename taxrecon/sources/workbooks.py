@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType, Timest
 from taxrecon.schemas import HEADER_MAP, TABLES
 
 # The parsing functions run in executor Python workers, which need not have this
-# package installed: ship this module's code with the task instead of a reference.
+# package installed: ship this module's code with each task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"

@@ -284,3 +284,10 @@ def test_all_null_columns(spark):
              cleaning.all_null_columns(frame(spark, CHART_OF_ACCOUNTS, rows), "t").collect()}
     assert nulls == {"nature", "description", "account_type", "level", "parent_account"}
     assert cleaning.all_null_columns(frame(spark, CHART_OF_ACCOUNTS, []), "t").count() == 0
+
+
+def test_detail_keeps_present_pass_through_columns(spark, subsidy_items):
+    detail = subsidy.subsidy_detail(subsidy_items, dimensions.icms_rate_matrix(spark),
+                                    keep=("item_description", "no_such_column", "ncm"))
+    assert detail.columns[-2:] == ["item_description", "ncm"]
+    assert cleaning.present_columns(detail, ["ncm", "missing", "cnpj"]).columns == ["ncm", "cnpj"]
