@@ -46,7 +46,8 @@ def write_csv(df: DataFrame, export_dir: str, kind: str, run_date: dt.date | Non
     path = f"{export_dir.rstrip('/')}/{export_name(kind, run_date)}"
     (df.write.mode("overwrite")
        .option("header", True).option("sep", ",").option("encoding", "UTF-8")
-       .option("quoteAll", False).option("nullValue", "").option("emptyValue", "")
+       .option("quoteAll", False).option("quote", '"').option("escape", '"')
+       .option("nullValue", "").option("emptyValue", "")
        .option("dateFormat", "yyyy-MM-dd")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -55,6 +56,7 @@ def write_csv(df: DataFrame, export_dir: str, kind: str, run_date: dt.date | Non
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("sep", ",")
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))

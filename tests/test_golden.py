@@ -1,6 +1,7 @@
 """Hand-derived cases for the operators, on small rows built by each test."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -291,3 +292,24 @@ def test_detail_keeps_present_pass_through_columns(spark, subsidy_items):
                                     keep=("item_description", "no_such_column", "ncm"))
     assert detail.columns[-2:] == ["item_description", "ncm"]
     assert cleaning.present_columns(detail, ["ncm", "missing", "cnpj"]).columns == ["ncm", "cnpj"]
+
+
+def test_ptbr_formats(spark):
+    from taxrecon.functions.formats import ptbr_currency, ptbr_integer
+    df = spark.createDataFrame([(1234567, D("1234.56")), (0, D("-30")), (12, D("0.005"))],
+                               "n long, v decimal(18,3)")
+    got = [(r[0], r[1]) for r in df.select(ptbr_integer("n"), ptbr_currency("v")).collect()]
+    assert got == [("1.234.567", "R$ 1.234,56"), ("0", "R$ -30,00"), ("12", "R$ 0,01")]
+
+
+def test_csv_quotes_only_when_needed(spark, tmp_path):
+    from taxrecon.sources import sinks
+    df = spark.createDataFrame([(1, 'a,b'), (2, 'say "x"'), (3, "line\nbreak"), (4, "plain"),
+                                (5, None)], "k long, s string")
+    path = sinks.write_csv(df.coalesce(1), str(tmp_path), "t", dt.date(2025, 1, 1))
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+    assert text.splitlines()[0] == "k,s"
+    assert '1,"a,b"' in text and '2,"say ""x"""' in text and "4,plain" in text and "\n5,\n" in text
+    back = sinks.read_csv(spark, path, df.schema).orderBy("k").collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("k").collect()]
