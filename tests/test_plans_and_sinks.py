@@ -112,3 +112,28 @@ def test_reversed_date_range_is_an_error(spark):
         date_range(items, "document_date", dt.date(2024, 6, 30), dt.date(2024, 1, 1))
     kept, stats = date_range(items.limit(0), "document_date", dt.date(2024, 1, 1), dt.date(2024, 6, 30))
     assert stats == {"kept": 0, "total": 0, "percent": 0.0}
+
+
+def test_dimension_joins_keep_row_count(spark):
+    from taxrecon.plans import inputs
+    from taxrecon.sources.tables import read_table as rt
+    ledger = rt(spark, SF, "ledger").count()
+    assert inputs.ledger_chart_enrichment(spark, SF).count() == ledger
+    items = rt(spark, SF, "fiscal_items").count()
+    assert dimensions.treatment_description_join(spark, SF).count() == items
+    codes = rt(spark, SF, "cfop_codes")
+    if codes.count() == codes.select("cfop").distinct().count():
+        assert dimensions.cfop_description_join(spark, SF).count() == items
+
+
+def test_folding_and_maintenance_are_idempotent(spark):
+    from taxrecon.operators import cleaning
+    from taxrecon.operators import dimensions as dims
+    chart = read_table(spark, SF, "chart_of_accounts")
+    once = cleaning.fold_text_columns(chart)
+    twice = cleaning.fold_text_columns(once)
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    changes = read_table(spark, SF, "rate_changes")
+    seeded = dims.insert_if_absent(dims.icms_rate_matrix(spark), changes)
+    again = dims.insert_if_absent(seeded, changes)
+    assert sorted(map(str, seeded.collect())) == sorted(map(str, again.collect()))
