@@ -31,9 +31,14 @@ def latest_chart_rows(chart: DataFrame) -> DataFrame:
                        F.lit(True).alias("_in_chart"))
 
 
-def enrich_with_chart(ledger: DataFrame, chart: DataFrame) -> DataFrame:
-    """Attach nature, description and type; an unknown account is copied into all three."""
-    joined = ledger.join(latest_chart_rows(chart), ACCOUNT_KEYS, "left")
+def enrich_with_chart(ledger: DataFrame, chart: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Attach nature, description and type; an unknown account is copied into all three.
+
+    ``latest`` may pass :func:`latest_chart_rows` already computed (a stream
+    reuses it for every micro-batch).
+    """
+    latest = latest if latest is not None else latest_chart_rows(chart)
+    joined = ledger.join(latest, ACCOUNT_KEYS, "left")
     attrs = {c: F.when(F.col("_in_chart"), F.col(c)).otherwise(F.col("account"))
              for c in CHART_ATTRIBUTES}
     return joined.withColumns(attrs).drop("_in_chart")
@@ -44,7 +49,8 @@ def with_invoice_number(df: DataFrame, text: str = "narrative") -> DataFrame:
     return df.withColumns({"invoice_number": number, "rule": rule})
 
 
-def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = False) -> DataFrame:
+def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = False,
+                      latest: DataFrame | None = None) -> DataFrame:
     """Ledger debits of analytic result accounts with positive balance, with the cited invoice.
 
     Steps in order: chart attributes, metadata row, plain-number balance,
@@ -54,7 +60,7 @@ def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = F
     'C ' are dropped too.
     """
     flagged = ledger.withColumn("_metadata", metadata_flag(ledger))
-    rows = enrich_with_chart(flagged, chart).filter(~F.col("_metadata")).drop("_metadata")
+    rows = enrich_with_chart(flagged, chart, latest).filter(~F.col("_metadata")).drop("_metadata")
     rows = rows.withColumn("closing_balance", plain_decimal("closing_balance"))
     rows = rows.filter(nonblank("narrative") & nonblank("dc")
                        & (F.col("dc") != F.lit(CREDIT_FLAG)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +24,10 @@ def start_candidate_screening(spark: SparkSession, landing_dir: str, chart: Data
     split across micro-batches.  Candidates are appended through the file sink.
     """
     postings = read_arrivals(spark, landing_dir, "ledger", max_files_per_trigger)
-    found = ledger.credit_candidates(postings, chart).select(*OUTPUT)
+    # The chart is reduced to one row per account once and kept (memory, then
+    # disk; recomputed from its lineage if lost) for every micro-batch's join.
+    latest = ledger.latest_chart_rows(chart).persist(StorageLevel.MEMORY_AND_DISK)
+    found = ledger.credit_candidates(postings, chart, latest=latest).select(*OUTPUT)
     return (found.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint_dir).outputMode("append")
             .trigger(**trigger_kwargs(available_now, processing_time)).start())
