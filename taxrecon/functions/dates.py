@@ -11,7 +11,7 @@ from taxrecon.functions.text import col
 def period_date(c) -> Column:
     """d/m/yyyy text (one or two digits for day and month) as a real date, else null."""
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(c, "d/M/yyyy"))
+    return F.when(c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(c, "d/M/yyyy"))
 
 
 def period_year(c) -> Column:
@@ -20,7 +20,7 @@ def period_year(c) -> Column:
     Taken from the text, so the year survives a period that is not a real date.
     """
     c = col(c)
-    return F.when(c.rlike("[0-9]{4}$"), F.substring(c, -4, 4).cast("long"))
+    return F.when(c.rlike(r"[0-9]{4}\z"), F.substring(c, -4, 4).cast("long"))
 
 
 def iso_text(c) -> Column:

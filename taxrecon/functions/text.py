@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 ACCENTED = "ÁÀÂÃÄÅÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ" + "áàâãäåéèêëíìîïóòôõöúùûüç"
 PLAIN = "AAAAAAEEEEIIIIOOOOOUUUUC" * 2
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def col(c) -> Column:
@@ -42,13 +42,13 @@ def fold_upper(c) -> Column:
 def ascii_int(c) -> Column:
     """The text as a long when it is only ASCII digits (and fits), else null."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def plain_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     """Text of an optional sign, digits and an optional '.' fraction as a decimal, else null."""
     c = col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?$"), c.try_cast(dtype))
+    return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?\z"), c.try_cast(dtype))
 
 
 def comma_decimal(c, dtype: str = "decimal(7,4)") -> Column:

@@ -12,8 +12,8 @@ from taxrecon.functions.text import ascii_int
 # Declared row rules: (rule name, flag column).
 RULES = [("route_format", "route_ok"), ("cst_format", "cst_ok"), ("rate_range", "rate_ok"),
          ("amount_min", "amounts_ok")]
-ROUTE_PATTERN = r"^[A-Z]{2}/[A-Z]{2}$"
-CST_PATTERN = r"^[0-9]{2,3}$"
+ROUTE_PATTERN = r"^[A-Z]{2}/[A-Z]{2}\z"
+CST_PATTERN = r"^[0-9]{2,3}\z"
 
 
 def _false_if_null(c):

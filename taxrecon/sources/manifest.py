@@ -17,7 +17,7 @@ MAX_BYTES = 200 * 1024 * 1024
 def extension(path) -> F.Column:
     """Lower-cased text after the last '.' of the file name; '' without a '.'."""
     name = F.element_at(F.split(path, "/"), -1)
-    return F.lower(F.regexp_extract(name, r"\.([^.]*)$", 1))
+    return F.lower(F.regexp_extract(name, r"\.([^.]*)\z", 1))
 
 
 def screen(files: DataFrame, allowed=ALLOWED_EXTENSIONS, max_bytes: int = MAX_BYTES) -> DataFrame:

@@ -202,7 +202,7 @@ def _typed(value: Column, dtype) -> Column:
     if isinstance(dtype, StringType):
         return value
     if isinstance(dtype, DateType):
-        serial = value.rlike(r"^[0-9]+(\.0+)?$")
+        serial = value.rlike(r"^[0-9]+(\.0+)?\z")
         return F.when(serial, F.date_add(F.lit("1899-12-30").cast("date"),
                                          value.try_cast("double").cast("int"))
                       ).otherwise(F.try_to_date(value, "yyyy-MM-dd"))
@@ -210,7 +210,7 @@ def _typed(value: Column, dtype) -> Column:
         return F.try_to_timestamp(value)
     if isinstance(dtype, LongType):
         # Spreadsheets store every number as a double: 12 may arrive as 12.0.
-        whole = F.regexp_replace(value, r"^(-?[0-9]+)\.0+$", "$1")
+        whole = F.regexp_replace(value, r"^(-?[0-9]+)\.0+\z", "$1")
         return whole.try_cast(dtype)
     return value.try_cast(dtype)
 

@@ -313,3 +313,13 @@ def test_csv_quotes_only_when_needed(spark, tmp_path):
     assert '1,"a,b"' in text and '2,"say ""x"""' in text and "4,plain" in text and "\n5,\n" in text
     back = sinks.read_csv(spark, path, df.schema).orderBy("k").collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("k").collect()]
+
+
+def test_codes_and_periods_reject_trailing_line_breaks(spark):
+    from taxrecon.functions.dates import period_date, period_year
+    from taxrecon.functions.text import ascii_int, plain_decimal
+    df = spark.createDataFrame([("5102\n", "01/02/2024\n", "1.5\n"), ("5102", "1/2/2024", "1.5")],
+                               "c string, p string, v string")
+    got = [tuple(r) for r in df.select(ascii_int("c"), period_date("p"), period_year("p"),
+                                       plain_decimal("v")).collect()]
+    assert got == [(None, None, None, None), (5102, dt.date(2024, 2, 1), 2024, D("1.50"))]
