@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Overwrite the table at ``path`` whole (all partitions, whatever the session's
+    partition-overwrite mode), so no partition of an earlier run survives."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path)
     return path
 

@@ -137,3 +137,14 @@ def test_folding_and_maintenance_are_idempotent(spark):
     seeded = dims.insert_if_absent(dims.icms_rate_matrix(spark), changes)
     again = dims.insert_if_absent(seeded, changes)
     assert sorted(map(str, seeded.collect())) == sorted(map(str, again.collect()))
+
+
+def test_partitioned_overwrite_replaces_every_partition(spark, tmp_path):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        path = str(tmp_path / "t")
+        sinks.write_table(spark.createDataFrame([(1, 2021), (2, 2022)], "v int, year int"), path, ["year"])
+        sinks.write_table(spark.createDataFrame([(3, 2022)], "v int, year int"), path, ["year"])
+        assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 2022)]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
