@@ -323,3 +323,52 @@ def test_codes_and_periods_reject_trailing_line_breaks(spark):
     got = [tuple(r) for r in df.select(ascii_int("c"), period_date("p"), period_year("p"),
                                        plain_decimal("v")).collect()]
     assert got == [(None, None, None, None), (5102, dt.date(2024, 2, 1), 2024, D("1.50"))]
+
+
+def test_legacy_subsidy_rows(spark):
+    from taxrecon.schemas import CFOP_CODES
+    items = frame(spark, FISCAL_ITEMS, [
+        {"cnpj": "1", "period": "10/03/2023", "cfop": "7101", "cst": "041", "route": None,
+         "operation_value": D("100"), "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 1},
+        {"cnpj": "1", "period": "14/03/2023", "cfop": "7101", "cst": "041", "route": "  ",
+         "operation_value": D("100"), "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 2},
+        {"cnpj": "1", "period": "10/03/2023", "cfop": "5102", "cst": "000", "route": " SP / ",
+         "operation_value": D("100"), "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 3},
+        {"cnpj": "1", "period": "10/03/2023", "cfop": "1102", "cst": "000", "route": "SP/SP",
+         "operation_value": D("100"), "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 4},
+    ])
+    codes = frame(spark, CFOP_CODES, [{"cfop": "7101", "description": "Venda exterior "},
+                                      {"cfop": "5102", "description": None}])
+    old, new, cut = dimensions.state_rate("PR")
+    out = {r["source_row"]: r for r in subsidy.legacy_subsidy(
+        items, dimensions.database_rate_matrix(spark), codes, old, new, cut).collect()}
+    assert sorted(out) == [1, 2, 3]
+    assert (out[1]["route"], out[1]["uf_origin"], out[1]["uf_destination"]) == ("EX/EX", "EX", "EX")
+    assert out[1]["export_rate"] == D("18") and out[2]["export_rate"] == D("19")
+    assert (out[3]["uf_origin"], out[3]["uf_destination"], out[3]["matrix_rate"]) == ("SP", "SP", D("18"))
+    assert out[1]["cfop_description"] == "Venda exterior " and out[3]["cfop_description"] == ""
+    assert (out[1]["cst_origin"], out[1]["cst_treatment"], out[1]["treatment_name"]) == (0, 41, "Não tributada")
+    assert out[3]["period_text"] == "2023-03-10"
+
+
+def test_flat_rate_variant_rows(spark):
+    items = frame(spark, FISCAL_ITEMS, [
+        {"cnpj": "1", "period": "01/01/2024", "cfop": "7101", "route": "", "operation_value": D("100"),
+         "stated_rate": D("12"), "icms_value": D("1"), "source_file": "f", "source_row": 1},
+        {"cnpj": "1", "period": "01/01/2024", "cfop": "6102", "route": "SP/BA",
+         "operation_value": D("100.05"), "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 2},
+        {"cnpj": "1", "period": "01/01/2024", "cfop": "6102", "route": "SP/BA",
+         "operation_value": None, "stated_rate": D("0"), "icms_value": D("0"),
+         "source_file": "f", "source_row": 3},
+    ])
+    out = {r["source_row"]: r for r in
+           subsidy.flat_rate_variant(items, dimensions.icms_rate_matrix(spark)).collect()}
+    assert out[1]["route"] == "EX/EX" and out[1]["foreign_rate"] == D("18")
+    assert out[1]["export_rate"] == D("18") and out[1]["subsidy"] == D("17.00")
+    assert out[2]["fallback_rate"] == D("7") and out[2]["subsidy"] == D("7.00")
+    assert out[3]["subsidy"] is None
