@@ -2,6 +2,7 @@
 
     python -m taxrecon list
     python -m taxrecon run icms_subsidy_by_year /data/tables /data/out/by_year --format csv
+    python -m taxrecon reports /data/tables /data/out/reports
 
 The result goes to the output folder as Parquet (default) or CSV with a header.
 Spark settings come from the usual places (spark-submit, spark-defaults.conf);
@@ -32,6 +33,14 @@ def jobs() -> dict:
     return found
 
 
+def _session(master: str | None, name: str):
+    from pyspark.sql import SparkSession
+    from taxrecon.session import build_session
+    if master:
+        return build_session(master)
+    return SparkSession.builder.appName(f"taxrecon-{name}").getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m taxrecon")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -42,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("out_dir")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--master", default=None)
+    reports = sub.add_parser("reports", help="write every recovery report of one upload")
+    reports.add_argument("tables_dir")
+    reports.add_argument("out_root")
+    reports.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -49,13 +62,16 @@ def main(argv: list[str] | None = None) -> int:
             summary = (inspect.getdoc(fn) or "").splitlines()[0] if fn.__doc__ else ""
             print(f"{name:34} {summary}")
         return 0
+    if args.command == "reports":
+        from taxrecon.plans.reports import run_reports
+        written = run_reports(_session(args.master, "reports"), args.tables_dir, args.out_root)
+        for name, where in written.items():
+            print(name, where)
+        return 0
     if args.job not in available:
         print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)
         return 2
-    from pyspark.sql import SparkSession
-    from taxrecon.session import build_session
-    spark = (build_session(args.master) if args.master
-             else SparkSession.builder.appName(f"taxrecon-{args.job}").getOrCreate())
+    spark = _session(args.master, args.job)
     result = available[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":

@@ -148,3 +148,12 @@ def test_partitioned_overwrite_replaces_every_partition(spark, tmp_path):
         assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 2022)]
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_run_reports_writes_every_report(spark, tmp_path):
+    from taxrecon.plans.reports import run_reports
+    written = run_reports(spark, SF, str(tmp_path / "reports"))
+    assert set(written) == {"subsidy", "difal", "icms_exclusion", "inputs", "overview"}
+    assert spark.read.parquet(written["subsidy"]["summary"]).count() > 0
+    assert spark.read.parquet(written["inputs"]["candidates"]).count() > 0
+    assert "ledger" in written["inputs"]["dropped_columns"]
