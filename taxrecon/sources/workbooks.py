@@ -198,14 +198,18 @@ def read_workbooks(spark: SparkSession, paths: list[str] | str, relative_to: str
 
 
 def _typed(value: Column, dtype) -> Column:
-    """Cast sheet text to a declared type; numbers in date columns are serial dates."""
+    """Cast sheet text to a declared type.
+
+    Date columns take serial day numbers (days since 1899-12-30, as spreadsheets
+    store dates) or ISO text, with or without a time part.
+    """
     if isinstance(dtype, StringType):
         return value
     if isinstance(dtype, DateType):
         serial = value.rlike(r"^[0-9]+(\.0+)?\z")
         return F.when(serial, F.date_add(F.lit("1899-12-30").cast("date"),
                                          value.try_cast("double").cast("int"))
-                      ).otherwise(F.try_to_date(value, "yyyy-MM-dd"))
+                      ).otherwise(F.try_to_date(F.substring(value, 1, 10), "yyyy-MM-dd"))
     if isinstance(dtype, TimestampType):
         return F.try_to_timestamp(value)
     if isinstance(dtype, LongType):
