@@ -456,3 +456,21 @@ def rate_snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("b.difference_total").alias("snapshot_difference"),
                          sub.money(F.col("b.difference_total") - F.col("a.difference_total"))
                          .alias("change"))
+
+
+def detail_from_ingest(spark: SparkSession, ingest_dir: str, through_year: int = THROUGH_YEAR,
+                       home_route: str = HOME_ROUTE) -> DataFrame:
+    """The subsidy detail over the output of the typed ingest (typed and quarantine tables).
+
+    The typed table is partitioned by year and carries the integer CFOP, so the
+    year cut-off prunes whole partitions and the CFOP test reaches the Parquet
+    reader as a pushed filter; only the (usually small) quarantine table is
+    read whole.  The rows and figures are those of :func:`detail` on the sheets.
+    """
+    from taxrecon.schemas import FISCAL_ITEMS
+    keep = [f.name for f in FISCAL_ITEMS.fields]
+    wanted = (F.col("year") <= through_year) & (F.col("cfop_code") >= 5000)
+    typed = spark.read.parquet(f"{ingest_dir}/typed").filter(wanted).select(*keep)
+    quarantine = spark.read.parquet(f"{ingest_dir}/quarantine").filter(wanted).select(*keep)
+    return sub.subsidy_detail(typed.unionByName(quarantine), dimensions.icms_rate_matrix(spark),
+                              through_year=through_year, home_route=home_route)

@@ -157,3 +157,16 @@ def test_run_reports_writes_every_report(spark, tmp_path):
     assert spark.read.parquet(written["subsidy"]["summary"]).count() > 0
     assert spark.read.parquet(written["inputs"]["candidates"]).count() > 0
     assert "ledger" in written["inputs"]["dropped_columns"]
+
+
+def test_detail_from_ingest_prunes_and_matches(spark, tmp_path):
+    out = str(tmp_path / "ingest")
+    quality.typed_ingest(read_table(spark, SF, "fiscal_items"), out)
+    from_ingest = subsidy_jobs.detail_from_ingest(spark, out)
+    direct = subsidy_jobs.detail(spark, SF)
+    assert sorted(map(str, from_ingest.collect())) == sorted(map(str, direct.collect()))
+    text = plan(from_ingest)
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    pruned = [line for line in scans if "PartitionFilters: [isnotnull(year" in line]
+    assert scans and pruned and len(pruned) * 2 == len(scans)
+    assert all("GreaterThanOrEqual(cfop_code,5000)" in line for line in scans)
