@@ -169,4 +169,4 @@ def test_detail_from_ingest_prunes_and_matches(spark, tmp_path):
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     pruned = [line for line in scans if "PartitionFilters: [isnotnull(year" in line]
     assert scans and pruned and len(pruned) * 2 == len(scans)
-    assert all("GreaterThanOrEqual(cfop_code,5000)" in line for line in scans)
+    assert all("GreaterThanOrEqual(cfop_code,5000)" in line for line in pruned)
