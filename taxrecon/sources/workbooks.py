@@ -107,23 +107,69 @@ def _cell_value(cell, shared: list[str]) -> str | None:
     return _unescape(v.text) if kind == "str" else v.text
 
 
+_SHEET_DATA = re.compile(rb"<(\w+:)?sheetData[\s>/]")
+_NAMESPACES = re.compile(rb"\sxmlns(?::\w+)?=\"[^\"]*\"")
+_CHUNK_BYTES = 4 << 20
+
+
+def _row_elements(sheet):
+    """Row elements of a sheet stream, parsed a block of rows at a time.
+
+    The stream is cut after complete row end tags and each block is parsed as
+    one small document (with the worksheet's namespace declarations), which is
+    much faster than element-by-element events and keeps memory bounded.
+    """
+    head = b""
+    while True:
+        piece = sheet.read(_CHUNK_BYTES)
+        head += piece
+        found = _SHEET_DATA.search(head)
+        if found or not piece:
+            break
+    if not found:
+        return
+    prefix = found.group(1) or b""
+    declarations = b"".join(_NAMESPACES.findall(head[:found.start()]))
+    end_tag = b"</" + prefix + b"row>"
+    opening = b"<" + prefix + b"block" + declarations + b">"
+    closing = b"</" + prefix + b"block>"
+    buffer = head[head.index(b">", found.start()) + 1:]
+    while True:
+        cut = buffer.rfind(end_tag)
+        if cut >= 0:
+            block, buffer = buffer[:cut + len(end_tag)], buffer[cut + len(end_tag):]
+            yield from ElementTree.fromstring(opening + block + closing)
+        piece = sheet.read(_CHUNK_BYTES)
+        if not piece:
+            break
+        buffer += piece
+    tail = buffer.split(b"</" + prefix + b"sheetData>")[0]
+    if tail.strip():
+        yield from ElementTree.fromstring(opening + tail + closing)
+
+
 def sheet_rows(content: bytes):
-    """Yield (data-row ordinal, {column: text}) for the first sheet of one workbook."""
+    """Yield (data-row ordinal, {column: text}) for the first sheet of one workbook.
+
+    The first row is the header; rows without any cell value carry no data and
+    are skipped; a data row's ordinal is its sheet row number minus the header's.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
         header: dict[int, str] | None = None
         header_row = 0
         with book.open(_first_sheet_path(book)) as sheet:
-            for _, row in ElementTree.iterparse(sheet, events=("end",)):
-                if row.tag != f"{MAIN_NS}row":
+            for row in _row_elements(sheet):
+                if not row.tag.endswith("row"):
                     continue
-                number = int(row.get("r"))
                 values: dict[int, str | None] = {}
-                for position, cell in enumerate(row.iter(f"{MAIN_NS}c")):
+                for position, cell in enumerate(row):
                     ref = _CELL_REF.match(cell.get("r", ""))
                     index = _column_index(ref.group(1)) if ref else position
                     values[index] = _cell_value(cell, shared)
-                row.clear()
+                if not any(v is not None for v in values.values()):
+                    continue
+                number = int(row.get("r"))
                 if header is None:
                     header = {i: column_name(v) for i, v in values.items() if v}
                     header_row = number
