@@ -133,7 +133,10 @@ def _row_elements(sheet):
     end_tag = b"</" + prefix + b"row>"
     opening = b"<" + prefix + b"block" + declarations + b">"
     closing = b"</" + prefix + b"block>"
-    buffer = head[head.index(b">", found.start()) + 1:]
+    tag_end = head.index(b">", found.start())
+    if head[tag_end - 1:tag_end] == b"/":
+        return
+    buffer = head[tag_end + 1:]
     while True:
         cut = buffer.rfind(end_tag)
         if cut >= 0:
