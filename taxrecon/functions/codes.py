@@ -67,6 +67,12 @@ def _literal_map(mapping: dict) -> Column:
     return _MAPS[key]
 
 
+def padded_cst(c) -> Column:
+    """A two-digit CST that lost its leading origin zero ('40') as three digits ('040')."""
+    c = col(c)
+    return F.when(c.rlike(r"^[0-9]{2}\z"), F.concat(F.lit("0"), c)).otherwise(c)
+
+
 def cst_origin(c) -> Column:
     """First character of the CST as stored (no trimming or padding)."""
     return F.substring(col(c), 1, 1)

@@ -51,6 +51,15 @@ def plain_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     return F.when(c.rlike(r"^[+-]?[0-9]+(\.[0-9]*)?\z"), c.try_cast(dtype))
 
 
+def ptbr_decimal(c, dtype: str = "decimal(18,2)") -> Column:
+    """A number written either plainly (1234.56) or the Brazilian way (1.234,56)."""
+    c = col(c)
+    brazilian = c.rlike(r"^[+-]?[0-9]{1,3}(\.[0-9]{3})*(,[0-9]+)?\z") & (
+        c.contains(",") | c.rlike(r"\.[0-9]{3}(\.|\z)"))
+    as_plain = F.translate(F.regexp_replace(c, r"\.", ""), ",", ".")
+    return F.when(brazilian, plain_decimal(as_plain, dtype)).otherwise(plain_decimal(c, dtype))
+
+
 def comma_decimal(c, dtype: str = "decimal(7,4)") -> Column:
     """Like :func:`plain_decimal` after replacing the first ',' by '.'."""
     return plain_decimal(F.regexp_replace(col(c), "^([^,]*),", "$1."), dtype)

@@ -45,8 +45,24 @@ def pis_cofins_credit(paid: str = "difal_paid", regime: str = "regime"):
                          .when(r == NON_CUMULATIVE, p * F.lit(NON_CUMULATIVE_RATE)), 2))
 
 
-def difal_detail(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS) -> DataFrame:
-    """DIFAL assessment rows with the company-period regime and the resulting credit."""
+def assert_unique(df: DataFrame, keys, what: str) -> None:
+    """Fail, naming a few offending keys, when ``keys`` repeat in ``df`` (one aggregate job)."""
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).limit(5).collect())
+    if repeated:
+        shown = ", ".join(str(tuple(r[k] for k in keys)) for r in repeated)
+        raise ValueError(f"{what} repeats {keys}: {shown}")
+
+
+def difal_detail(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS,
+                 check_unique: bool = False) -> DataFrame:
+    """DIFAL assessment rows with the company-period regime and the resulting credit.
+
+    Repeated company periods in the returns multiply rows; ``check_unique``
+    refuses such returns instead.
+    """
+    if check_unique:
+        assert_unique(contributions, keys, "contributions")
     regimes = contributions.select(*keys, "regime")
     joined = difal.join(regimes, keys, "left")
     return joined.select(
@@ -103,9 +119,13 @@ def difal_carryforward(difal: DataFrame) -> DataFrame:
 
 
 def icms_periods(contributions: DataFrame, assessment: DataFrame, keys=PERIOD_KEYS,
-                 tolerance: Decimal = TOLERANCE) -> DataFrame:
+                 tolerance: Decimal = TOLERANCE, check_unique: bool = False) -> DataFrame:
     """Gap between gross revenue and contribution base per company period, and
-    whether it fits ICMS left in the base (|gap| < tolerance * ICMS debit)."""
+    whether it fits ICMS left in the base (|gap| < tolerance * ICMS debit).
+
+    ``check_unique`` refuses assessments with repeated company periods."""
+    if check_unique:
+        assert_unique(assessment, keys, "icms_assessment")
     debits = assessment.select(*keys, F.round("icms_debit", 2).alias("icms_debit"))
     joined = contributions.join(debits, keys, "left")
     gap = money(F.round(F.col("gross_revenue") - F.col("contribution_base"), 2))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from taxrecon.functions.invoice import invoice_number
 from taxrecon.functions.terms import has_excluded_term
-from taxrecon.functions.text import ascii_int, comma_decimal, fold_upper, nonblank, plain_decimal
+from taxrecon.functions.text import (
+    ascii_int,
+    comma_decimal,
+    fold_upper,
+    nonblank,
+    plain_decimal,
+    ptbr_decimal,
+)
 from taxrecon.operators.cleaning import drop_metadata_rows, fold_text_columns, metadata_flag
 
 ACCOUNT_KEYS = ["cnpj", "account"]
@@ -50,18 +57,22 @@ def with_invoice_number(df: DataFrame, text: str = "narrative") -> DataFrame:
 
 
 def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = False,
-                      latest: DataFrame | None = None) -> DataFrame:
+                      latest: DataFrame | None = None, ptbr_balances: bool = False,
+                      exclude_terms: bool = False) -> DataFrame:
     """Ledger debits of analytic result accounts with positive balance, with the cited invoice.
 
     Steps in order: chart attributes, metadata row, plain-number balance,
     non-blank narrative and D/C (D/C not exactly 'C'), folding, positive
     balance, invoice number, result nature and analytic type.  With
     ``debits_only`` the D/C test runs on the folded flag instead, so 'c' and
-    'C ' are dropped too.
+    'C ' are dropped too; with ``ptbr_balances`` a balance such as '1.234,56'
+    is read instead of dropped; with ``exclude_terms`` accounts whose description
+    names a tax, payroll or deduction term are left out.
     """
     flagged = ledger.withColumn("_metadata", metadata_flag(ledger))
     rows = enrich_with_chart(flagged, chart, latest).filter(~F.col("_metadata")).drop("_metadata")
-    rows = rows.withColumn("closing_balance", plain_decimal("closing_balance"))
+    parse = ptbr_decimal if ptbr_balances else plain_decimal
+    rows = rows.withColumn("closing_balance", parse("closing_balance"))
     rows = rows.filter(nonblank("narrative") & nonblank("dc")
                        & (F.col("dc") != F.lit(CREDIT_FLAG)))
     rows = fold_text_columns(rows)
@@ -69,7 +80,10 @@ def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = F
         rows = rows.filter(F.trim(F.col("dc")) != F.lit(CREDIT_FLAG))
     rows = rows.filter(F.col("closing_balance") > 0)
     rows = with_invoice_number(rows).drop("rule")
-    return rows.filter((F.col("nature") == RESULT_NATURE) & (F.col("account_type") == ANALYTIC_TYPE))
+    rows = rows.filter((F.col("nature") == RESULT_NATURE) & (F.col("account_type") == ANALYTIC_TYPE))
+    if exclude_terms:
+        rows = rows.filter(~F.coalesce(has_excluded_term("description"), F.lit(False)))
+    return rows
 
 
 def positive_pis_inputs(fiscal_inputs: DataFrame) -> DataFrame:

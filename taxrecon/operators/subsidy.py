@@ -91,18 +91,20 @@ def icms_difference(value="operation_value", rate_col="effective_rate", icms="ic
 
 def subsidy_detail(items: DataFrame, rates: DataFrame, through_year: int = 2024,
                    home_route: str = "PR/PR", broadcast_rates: bool = True,
-                   keep: tuple[str, ...] = ("participant_code",)) -> DataFrame:
+                   keep: tuple[str, ...] = ("participant_code",),
+                   pad_cst: bool = False) -> DataFrame:
     """Per outbound item up to ``through_year``: effective rate and ICMS difference.
 
     The year cut-off is cumulative (every year up to and including it) and is
     read from the period text, so it survives a period that is not a real date.
     The chain is one filter, one projection, the broadcast rate lookup and one
     final projection.  Input columns named in ``keep`` pass through when present
-    (a tolerant projection: absent ones are skipped).
+    (a tolerant projection: absent ones are skipped).  With ``pad_cst`` a
+    two-digit CST is read as having lost its leading origin zero.
     """
     require_feature(items, "subsidy", "icms_calculation", "route_split")
     cfop, year = ascii_int("cfop"), period_year("period")
-    treatment = codes.cst_treatment("cst")
+    treatment = codes.cst_treatment(codes.padded_cst("cst") if pad_cst else F.col("cst"))
     route = routes.home_route("route", home_route)
     origin = routes.raw_field(route, 0)
     extra = [c for c in keep if c in items.columns and c not in DETAIL_COLUMNS]

@@ -166,11 +166,17 @@ def marked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
                          _t(spark, tables_dir, "contributions"))
 
 
-def icms_exclusion_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the ICMS exclusion report pair: marked item detail and yearly summary."""
+def icms_exclusion_report(spark: SparkSession, tables_dir: str, out_dir: str,
+                          only_considered: bool = False) -> dict[str, str]:
+    """Write the ICMS exclusion report pair: marked item detail and yearly summary.
+
+    By default the summary covers every item; with ``only_considered`` it covers
+    only items of periods that passed the tolerance test.
+    """
     marked = marked_items(spark, tables_dir)
     d = marked.select(*ITEM_COLUMNS, "period_status", "source_file", "source_row")
-    return sinks.write_report_pair(d, ex.yearly_differences(marked), out_dir)
+    summed = considered_items(spark, tables_dir) if only_considered else marked
+    return sinks.write_report_pair(d, ex.yearly_differences(summed), out_dir)
 
 
 def icms_exclusion_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -372,3 +372,54 @@ def test_flat_rate_variant_rows(spark):
     assert out[1]["export_rate"] == D("18") and out[1]["subsidy"] == D("17.00")
     assert out[2]["fallback_rate"] == D("7") and out[2]["subsidy"] == D("7.00")
     assert out[3]["subsidy"] is None
+
+
+def test_padded_cst_option(spark):
+    items = frame(spark, FISCAL_ITEMS, [
+        {"cnpj": "1", "period": "01/06/2024", "cfop": "5102", "cst": c, "route": "PR/PR",
+         "operation_value": D("100"), "stated_rate": D("18"), "icms_value": D("18"),
+         "source_file": "f", "source_row": i} for i, c in enumerate(["40", "040", "4"])])
+    plain = {r["source_row"]: r["cst_treatment"] for r in
+             subsidy.subsidy_detail(items, dimensions.icms_rate_matrix(spark)).collect()}
+    padded = {r["source_row"]: r["cst_treatment"] for r in
+              subsidy.subsidy_detail(items, dimensions.icms_rate_matrix(spark), pad_cst=True).collect()}
+    assert plain == {0: "0", 1: "40", 2: ""}
+    assert padded == {0: "40", 1: "40", 2: ""}
+
+
+def test_ptbr_decimal(spark):
+    from taxrecon.functions.text import ptbr_decimal
+    values = ["1.234,56", "1234.56", "-12,5", "1.234", "12.5", "1.23.4", "abc", None, "1.234.567,8"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r[0] for r in df.select(ptbr_decimal("s")).collect()]
+    assert got == [D("1234.56"), D("1234.56"), D("-12.50"), D("1234.00"), D("12.50"), None, None,
+                   None, D("1234567.80")]
+
+
+def test_candidate_options(spark):
+    chart = frame(spark, CHART_OF_ACCOUNTS, [
+        {"cnpj": "1", "account": "10", "nature": "04 - CONTAS DE RESULTADO", "description": "ENERGIA",
+         "account_type": "A - ANALITICA", "source_file": "c", "source_row": 1},
+        {"cnpj": "1", "account": "11", "nature": "04 - CONTAS DE RESULTADO",
+         "description": "JUROS PAGOS", "account_type": "A - ANALITICA", "source_file": "c",
+         "source_row": 2}])
+    rows = [{"cnpj": "1", "account": a, "narrative": "PAGTO", "dc": dc, "closing_balance": b,
+             "source_file": "l", "source_row": i + 2}
+            for i, (a, dc, b) in enumerate([("10", "D", "1.234,56"), ("10", "c", "5"), ("11", "D", "9")])]
+    ledger_rows = frame(spark, LEDGER, rows)
+    default = sorted(r["source_row"] for r in ledger.credit_candidates(ledger_rows, chart).collect())
+    assert default == [3, 4]
+    opted = ledger.credit_candidates(ledger_rows, chart, debits_only=True, ptbr_balances=True,
+                                     exclude_terms=True).collect()
+    assert [(r["source_row"], r["closing_balance"]) for r in opted] == [(2, D("1234.56"))]
+
+
+def test_uniqueness_check_on_period_joins(spark):
+    contributions = frame(spark, CONTRIBUTIONS, [
+        {"cnpj": "1", "period": dt.date(2024, 1, 1), "regime": "2 - Cumulativo"},
+        {"cnpj": "1", "period": dt.date(2024, 1, 1), "regime": "1 - Não-cumulativo"}])
+    difal = frame(spark, DIFAL_ASSESSMENT, [{"cnpj": "1", "period": dt.date(2024, 1, 1), "uf": "SP",
+                                             "source_file": "d", "source_row": 1}])
+    assert exclusions.difal_detail(difal, contributions).count() == 2
+    with pytest.raises(ValueError):
+        exclusions.difal_detail(difal, contributions, check_unique=True)
