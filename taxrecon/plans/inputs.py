@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from taxrecon.functions.text import ACCENTED, PLAIN
 from taxrecon.operators import cleaning
 from taxrecon.operators import ledger as lg
+from taxrecon.operators.dimensions import literal_rows
 from taxrecon.schemas import CHART_OF_ACCOUNTS, FISCAL_INPUTS, LEDGER
 from taxrecon.session import run_dir
 from taxrecon.sources import sinks
@@ -42,10 +44,20 @@ def clean_chart(chart: DataFrame) -> tuple[DataFrame, list[str]]:
     return cleaning.fold_text_columns(kept), dropped
 
 
+def write_dropped_columns(spark: SparkSession, table_name: str, dropped: list[str], path: str) -> str:
+    """Report the all-null columns dropped from a sheet as a small (table, column) table."""
+    schema = StructType([StructField("table_name", StringType()),
+                         StructField("column_name", StringType())])
+    rows = [(table_name, c) for c in dropped]
+    return sinks.write_table(literal_rows(spark, rows, schema), path)
+
+
 def chart_of_accounts_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned chart of accounts, written and read back."""
-    cleaned, _dropped = clean_chart(_t(spark, tables_dir, "chart_of_accounts"))
-    path = sinks.write_table(cleaned, run_dir(spark, "chart_of_accounts_clean"))
+    """The cleaned chart of accounts, written (with the report of dropped columns) and read back."""
+    cleaned, dropped = clean_chart(_t(spark, tables_dir, "chart_of_accounts"))
+    out = run_dir(spark, "chart_of_accounts_clean")
+    write_dropped_columns(spark, "chart_of_accounts", dropped, f"{out}/dropped_columns")
+    path = sinks.write_table(cleaned, f"{out}/chart")
     return sinks.read_back(spark, path, cleaned)
 
 
@@ -162,10 +174,12 @@ def ledger_credit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = _t(spark, tables_dir, "ledger")
     protect = ["cnpj", "account", "narrative", "dc", "closing_balance", "entry_date",
                "source_file", "source_row"]
-    ledger, _dropped = cleaning.drop_all_null_columns(ledger, protect=protect)
+    ledger, dropped = cleaning.drop_all_null_columns(ledger, protect=protect)
     rows = lg.credit_candidates(ledger, _t(spark, tables_dir, "chart_of_accounts"))
     rows = rows.select(*CANDIDATE_COLUMNS)
-    path = sinks.write_table(rows, run_dir(spark, "ledger_credit_candidates"))
+    out = run_dir(spark, "ledger_credit_candidates")
+    write_dropped_columns(spark, "ledger", dropped, f"{out}/dropped_columns")
+    path = sinks.write_table(rows, f"{out}/candidates")
     return sinks.read_back(spark, path, rows)
 
 
@@ -173,10 +187,12 @@ def fiscal_inputs_positive_pis(spark: SparkSession, tables_dir: str) -> DataFram
     """Cleaned fiscal input lines with a positive PIS rate, written and read back."""
     fiscal = _t(spark, tables_dir, "fiscal_inputs")
     protect = ["cnpj", "period", "pis_rate", "source_file", "source_row"]
-    fiscal, _dropped = cleaning.drop_all_null_columns(fiscal, protect=protect)
+    fiscal, dropped = cleaning.drop_all_null_columns(fiscal, protect=protect)
     rows = lg.positive_pis_inputs(fiscal)
     rows = rows.select(*[c for c in FISCAL_INPUT_COLUMNS if c in rows.columns])
-    path = sinks.write_table(rows, run_dir(spark, "fiscal_inputs_clean"))
+    out = run_dir(spark, "fiscal_inputs_clean")
+    write_dropped_columns(spark, "fiscal_inputs", dropped, f"{out}/dropped_columns")
+    path = sinks.write_table(rows, f"{out}/fiscal_inputs")
     return sinks.read_back(spark, path, rows)
 
 
