@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import unicodedata
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from taxrecon.functions.text import fold_upper
 
+LOG = logging.getLogger("taxrecon")
 ORIGIN_COLUMNS = ("source_file", "source_row")
 # A bookkeeping export's first line: '[', optional white space, 'ecd' in any case, a digit.
 METADATA_PATTERN = r"(?iU)\[\s*ecd\d"
@@ -47,6 +49,8 @@ def drop_all_null_columns(df: DataFrame, protect=()) -> tuple[DataFrame, list[st
     dropped = [r["column_name"] for r in
                all_null_columns(df, "t").select("column_name").collect()]
     dropped = [c for c in dropped if c not in protect]
+    if dropped:
+        LOG.info("dropping all-null columns: %s", ", ".join(dropped))
     return df.drop(*dropped), dropped
 
 

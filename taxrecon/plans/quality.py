@@ -4,6 +4,7 @@ late rows, routes, required columns, the upload manifest and table counts."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from taxrecon.session import run_dir
 from taxrecon.sources import manifest, sinks
 from taxrecon.sources.tables import read_table, table_path
 
+LOG = logging.getLogger("taxrecon")
+
 FLAG_COLUMNS = ["cnpj", "source_file", "source_row", "period_date", "year", "cfop_code",
                 "route_ok", "cst_ok", "rate_ok", "amounts_ok", "quarantined"]
 
@@ -208,11 +211,10 @@ HAVING COUNT(DISTINCT (source_file, source_row)) > 1
 def document_date_range_filter(spark: SparkSession, tables_dir: str,
                                start: dt.date = dt.date(2024, 1, 1),
                                end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    """Items with a document date in [start, end]; the statistics are logged on the session."""
+    """Items with a document date in [start, end]; kept, total and percent are logged."""
     kept, stats = quality.date_range(_items(spark, tables_dir), "document_date", start, end)
-    spark.sparkContext.setJobDescription(
-        f"document_date_range_filter kept={stats['kept']} total={stats['total']} "
-        f"percent={stats['percent']}")
+    LOG.info("document date %s..%s: kept %d of %d rows (%.2f%%)", start, end, stats["kept"],
+             stats["total"], stats["percent"])
     return kept.select("source_file", "source_row", "document_date")
 
 
