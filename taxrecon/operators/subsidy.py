@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from taxrecon.functions import codes, routes
 from taxrecon.functions.dates import iso_text, period_date, period_year
@@ -19,6 +20,10 @@ from taxrecon.functions.text import ascii_int
 from taxrecon.schemas import require_feature
 
 CENT = Decimal("0.01")
+PIVOT_SCHEMA = StructType([StructField("row_label", StringType()),
+                           StructField("column_label", StringType()),
+                           StructField("amount", DecimalType(18, 2)),
+                           StructField("row_order", LongType())])
 TOTAL_ROW = "TOTAL GERAL"
 TOTAL_COLUMN = "TOTAL"
 
@@ -147,9 +152,8 @@ def pivot_report(detail: DataFrame) -> DataFrame:
              .agg(F.sum("icms_difference").alias("amount")))
     cells = cells.cache()
     years = [r[0] for r in cells.select("year").distinct().orderBy("year").collect()]
-    schema = "row_label string, column_label string, amount decimal(18,2), row_order bigint"
     if not years:
-        return detail.sparkSession.createDataFrame([], schema)
+        return detail.sparkSession.createDataFrame([], PIVOT_SCHEMA)
     labels = [str(y) for y in years]
     wide = (cells.withColumn("year_label", F.col("year").cast("string"))
             .groupBy(F.col("cst_treatment_label").alias("row_label"))

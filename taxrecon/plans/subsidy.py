@@ -118,8 +118,14 @@ FROM subsidy_detail GROUP BY year, cst_treatment_label
 
 
 def icms_subsidy_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Treatment rows by year columns with totals, in report order (long form)."""
-    return sub.pivot_report(detail(spark, tables_dir))
+    """Treatment rows by year columns with totals, in report order (long form).
+
+    Runs the report job, so the pivot is written next to the detail as the
+    report's summary, and returns the written summary.
+    """
+    d = detail(spark, tables_dir).select(*DETAIL_OUTPUT)
+    _written, paths = write_subsidy_report(d, run_dir(spark, "icms_subsidy_report"))
+    return sinks.read_back(spark, paths["summary"], sub.PIVOT_SCHEMA)
 
 
 ICMS_SUBSIDY_PIVOT_SQL = f"""

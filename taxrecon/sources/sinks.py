@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -31,9 +32,10 @@ def write_report_pair(detail: DataFrame, summary: DataFrame, out_dir: str,
     }
 
 
-def read_back(spark: SparkSession, path: str, columns_like: DataFrame) -> DataFrame:
-    """Read a written table with the schema and column order of ``columns_like``."""
-    schema = columns_like.schema
+def read_back(spark: SparkSession, path: str, columns_like) -> DataFrame:
+    """Read a written table with the schema and column order of ``columns_like``
+    (a DataFrame or a StructType)."""
+    schema = columns_like if isinstance(columns_like, StructType) else columns_like.schema
     back = spark.read.schema(schema).parquet(path)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
