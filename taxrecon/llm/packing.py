@@ -41,7 +41,7 @@ def _id_bytes(path: str, words: list[str]) -> list[bytes]:
 
 @lru_cache(maxsize=2)
 def _words(path: str) -> Memo:
-    return Memo(partial(_id_bytes, path), 300_000)
+    return Memo(partial(_id_bytes, path))
 
 
 def token_bytes(path: str, texts: list[str]) -> list[bytes]:
