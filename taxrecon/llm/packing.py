@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from functools import lru_cache, partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxrecon.llm.frames import add_text_columns, numbered, written
-from taxrecon.llm.tokenizing import Memo, encode
+from taxrecon.llm.tokenizing import Memo, encode, load
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -35,13 +36,38 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 PIECES = "pieces array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:binary>>"
 
 
-def _id_bytes(path: str, words: list[str]) -> list[bytes]:
-    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encode(path, words)]
+def _id_bytes(path: str, texts: list[str]) -> list[bytes]:
+    return [array("I", ids).tobytes() for ids in encode(path, texts)]
+
+
+@lru_cache(maxsize=4096)
+def _stops(path: str, signs: str) -> bytes:
+    return _id_bytes(path, [signs])[0]
+
+
+def _word_bytes(path: str, words: list[str]) -> list[bytes]:
+    """Ids of single words.
+
+    ASCII letters and the full stops or commas after them are tokenized apart, and
+    nothing but their case is normalized, so the BPE model can be asked directly.
+    """
+    tokenize, out, others = load(path).model.tokenize, [], []
+    for word in words:
+        letters = word.rstrip(".,")
+        if letters.isascii() and letters.isalpha():
+            ids = array("I", [token.id for token in tokenize(letters.lower())]).tobytes()
+            out.append(ids if letters == word else ids + _stops(path, word[len(letters):]))
+        else:
+            others.append(len(out))
+            out.append(b"")
+    for at, ids in zip(others, _id_bytes(path, [words[at] for at in others]), strict=True):
+        out[at] = ids
+    return out
 
 
 @lru_cache(maxsize=2)
 def _words(path: str) -> Memo:
-    return Memo(partial(_id_bytes, path))
+    return Memo(partial(_word_bytes, path))
 
 
 def token_bytes(path: str, texts: list[str]) -> list[bytes]:

@@ -37,7 +37,7 @@ class Memo(dict):
 
     def learn(self, strings: set[str]) -> None:
         """Make sure that all of the strings are known."""
-        missing = [one for one in strings if one not in self]
+        missing = list(strings.difference(self))
         if len(self) + len(missing) > self.entries:
             self.clear()
             missing = list(strings)
