@@ -13,6 +13,7 @@ enter the array; that leaves a small part of ordinary text.  Words are compared
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,6 @@ from taxrecon.llm.arrays import LETTERS, Texts, blocks
 from taxrecon.llm.frames import add_text_columns
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
 ITEM_BYTES = 64 << 20
 _FILTER_BITS = 20
 
@@ -115,7 +115,7 @@ def _search(docs: DataFrame, items: pa.Table, keep: list[str], name: str, id_typ
 
     def compute(column: pa.Array) -> list:
         words, counts, parts, done = [], [np.zeros(0, np.int64)], [], 0
-        for texts in blocks(column, LETTERS, lower=True, most=SHARD_BYTES):
+        for texts in blocks(column, LETTERS, lower=True):
             words.append(np.diff(texts.first_word))
             item, place, size = matches(texts, tests) if len(tests.item) and len(texts.word_hashes) else (np.zeros(0, np.int64),) * 3
             owner = texts.word_text[place] if len(place) else place
@@ -132,6 +132,14 @@ def _search(docs: DataFrame, items: pa.Table, keep: list[str], name: str, id_typ
                             compute, keep, text)
 
 
+def _parts(benchmark: DataFrame, item_bytes: int) -> Iterator[pa.Table]:
+    """The items with texts, in parts of about ``item_bytes``."""
+    items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
+    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // item_bytes
+    for part in range(parts):
+        yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+
+
 def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, text: str = "text",
                  item_bytes: int = ITEM_BYTES) -> DataFrame:
     """Add ``n_words`` and ``matches``, the longest verbatim matches with benchmark items.
@@ -146,15 +154,11 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None =
     names of added ones are replaced.
     """
     names = [name for name in (docs.columns if keep is None else keep) if name not in ("n_words", "matches")]
-    items = benchmark.select("item_id", F.col("text")).filter(F.col("text").isNotNull())
-    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // item_bytes
     found = []
-    for part in range(parts):
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        column = f"__matches_{part}"
-        docs = _search(docs, some.toArrow(), [*names, *([] if text in names or part == parts - 1 else [text]), *found],
-                       column, benchmark.schema["item_id"].dataType, text)
-        found.append(column)
+    for part, items in enumerate(_parts(benchmark, item_bytes)):
+        carried = list(dict.fromkeys([*names, text, *found]))
+        found.append(f"__matches_{part}")
+        docs = _search(docs, items, carried, found[-1], benchmark.schema["item_id"].dataType, text)
     return docs.select(*[F.col(f"`{name}`") for name in names], "n_words", F.concat(*found).alias("matches"))
 
 
@@ -164,7 +168,20 @@ def hit_words(matches: str = "matches"):
         matches, lambda one: F.sequence(one["word"], one["word"] + one["n_words"] - 1)))))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_bytes: int = ITEM_BYTES) -> DataFrame:
     """The documents in which no window of any benchmark item occurs, with their columns."""
-    rows = docs.select(F.struct("*").alias("__doc"), F.col(text).alias("__text"))
-    return find_matches(rows, benchmark, ["__doc"], "__text").filter(F.size("matches") == 0).select("__doc.*")
+    for items in _parts(benchmark, item_bytes):
+        docs = _without(docs, suffixes(items.column("text").combine_chunks()), text)
+    return docs
+
+
+def _without(docs: DataFrame, tests: Suffixes, text: str) -> DataFrame:
+    def compute(column: pa.Array) -> list:
+        clean = [np.zeros(0, bool)]
+        for texts in blocks(column, LETTERS, lower=True):
+            clean.append(np.ones(len(texts), bool))
+            if len(tests.item) and len(texts.word_hashes):
+                clean[-1][texts.word_text[matches(texts, tests)[1]]] = False
+        return [np.concatenate(clean)]
+
+    return add_text_columns(docs, "__clean boolean", compute, text=text, only="__clean")

@@ -14,11 +14,20 @@ from taxrecon.session import run_dir
 
 _TEXT = "__text"
 LANES = 64
+SLICE_BYTES = 8 << 20
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in parts of about SLICE_BYTES, which bounds what a task holds at once."""
+    for batch in batches:
+        rows = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
+        for start in range(0, max(1, len(batch)), rows):
+            yield batch.slice(start, rows)
 
 
 def add_text_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None,
                      text: str = "text", only: str | None = None) -> DataFrame:
-    """Add columns computed from whole texts, one Arrow batch at a time.
+    """Add columns computed from whole texts, a few megabytes at a time.
 
     ``compute`` takes the text column of a batch and returns one array for each
     column of ``added`` (a schema string).  ``keep`` names the columns to carry
@@ -37,7 +46,7 @@ def add_text_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array],
     source = text if carried else _TEXT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             values = {field.name: value if isinstance(value, pa.Array) else pa.array(value, kind)
                       for field, kind, value in zip(fields, types, compute(batch.column(source)), strict=True)}
             rows = pa.RecordBatch.from_arrays([batch.column(name) for name in keep] + [values[field.name] for field in shown],

@@ -6,8 +6,8 @@ import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-#: At some 200 bytes an entry, a Python worker needs about 250 MB for them.
-MEMO_ENTRIES = 1_200_000
+#: At some 200 bytes an entry, a Python worker needs about 150 MB for them.
+MEMO_ENTRIES = 700_000
 
 
 @lru_cache(maxsize=4)

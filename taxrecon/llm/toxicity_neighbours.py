@@ -182,6 +182,11 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, usable: Column, threshold: float, most: int = EXAMPLES) -> DataFrame:
     """The documents that score below the threshold, with their columns."""
-    rows = docs.select(F.struct("*").alias("__doc"), "text", "doc_id")
-    scored = with_toxicity(rows, labels, usable, most=most, keep=["__doc"])
-    return scored.filter(F.col("score") < threshold).select("__doc.*")
+    index = fit(docs, labels, "toxic", usable, most)
+
+    def compute(column: pa.Array) -> list:
+        if index is None:
+            return [np.full(len(column), threshold > 0)]
+        return [np.concatenate([np.zeros(0, bool), *(index.score(texts)[0] < threshold for texts in blocks(column, LETTERS, lower=True))])]
+
+    return add_text_columns(docs, "__kept boolean", compute, only="__kept")
