@@ -154,8 +154,8 @@ def pivot_report(detail: DataFrame) -> DataFrame:
     years = [r[0] for r in cells.select("year").distinct().orderBy("year").collect()]
     if not years:
         return detail.sparkSession.createDataFrame([], PIVOT_SCHEMA)
-    labels = [str(y) for y in years]
-    wide = (cells.withColumn("year_label", F.col("year").cast("string"))
+    labels = [f"{y:04d}" for y in years]
+    wide = (cells.withColumn("year_label", F.format_string("%04d", "year"))
             .groupBy(F.col("cst_treatment_label").alias("row_label"))
             .pivot("year_label", labels).agg(F.sum("amount")))
     wide = wide.select("row_label", *[money(F.coalesce(F.col(y), F.lit(0))).alias(y) for y in labels])
@@ -294,7 +294,7 @@ def legacy_subsidy(items: DataFrame, rates: DataFrame, cfop_codes: DataFrame, ol
                           "uf_destination": routes.clean_field("route", 1)})
             .withColumn("uf_destination", F.coalesce("uf_destination", "uf_origin")))
     rows = rate_lookup(rows, rates).withColumn("matrix_rate", rate(F.col("_old_rate")))
-    desc = F.broadcast(cfop_codes.select(ascii_int("cfop").alias("_cfop"),
+    desc = (cfop_codes.select(ascii_int("cfop").alias("_cfop"),
                                          F.coalesce("description", F.lit("")).alias("cfop_description")))
     rows = rows.join(desc, F.col("cfop_code") == F.col("_cfop"), "left").drop("_cfop")
     code = codes.treatment_code("cst")

@@ -95,12 +95,12 @@ CFOP_DIMENSION_SCAN_SQL = "SELECT cfop, COALESCE(description, '') AS description
 def cfop_description_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each invoice item with its operation-code description (codes compared as integers).
 
-    The CFOP dimension has a fixed size, so it is broadcast.
+    The CFOP dimension is small, so the planner broadcasts it.
     """
     items = read_table(spark, tables_dir, "fiscal_items")
     lookup = dims.cfop_dimension(read_table(spark, tables_dir, "cfop_codes")).select(
         ascii_int("cfop").alias("_code"), F.col("description").alias("cfop_description"))
-    joined = items.join(F.broadcast(lookup), ascii_int("cfop") == F.col("_code"), "left")
+    joined = items.join(lookup, ascii_int("cfop") == F.col("_code"), "left")
     return joined.select("source_file", "source_row", "cfop", "cfop_description")
 
 

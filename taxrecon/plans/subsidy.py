@@ -141,7 +141,7 @@ row_totals AS (SELECT label, SUM(amount) AS total FROM grid GROUP BY label),
 ranked AS (SELECT label, total, ROW_NUMBER() OVER (ORDER BY total DESC, label ASC NULLS LAST)
                   AS row_order FROM row_totals),
 body AS (
-  SELECT g.label AS row_label, CAST(g.year AS VARCHAR) AS column_label, g.amount, r.row_order
+  SELECT g.label AS row_label, printf('%04d', g.year) AS column_label, g.amount, r.row_order
   FROM grid g JOIN ranked r ON r.label IS NOT DISTINCT FROM g.label
   UNION ALL
   SELECT label, 'TOTAL', total, row_order FROM ranked
@@ -294,7 +294,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str, export_dir: str | No
     """Write the yearly summary as CSV (``subsidy_<run date>``) and read it back typed."""
     summary = icms_subsidy_by_year(spark, tables_dir)
     export_dir = export_dir or run_dir(spark, "exports")
-    path = sinks.write_csv(summary.coalesce(1), export_dir, "subsidy")
+    path = sinks.write_csv(summary, export_dir, "subsidy")
     return sinks.read_csv(spark, path, summary.schema)
 
 
@@ -418,7 +418,7 @@ def approx_distinct_participants(spark: SparkSession, tables_dir: str) -> DataFr
 def subsidy_by_cfop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subsidy difference per operation code and year, with the code's description.
 
-    The CFOP dimension has a fixed size and is broadcast; the detail is
+    The CFOP dimension is small and the planner broadcasts it; the detail is
     aggregated before the lookup, so the join sees one row per (code, year).
     """
     totals = (detail(spark, tables_dir).groupBy("cfop", "year")
@@ -428,7 +428,7 @@ def subsidy_by_cfop(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = lookup.select(ascii_int_col("cfop").alias("_code"),
                            F.col("description").alias("cfop_description"))
     lookup = lookup.groupBy("_code").agg(F.min("cfop_description").alias("cfop_description"))
-    joined = totals.join(F.broadcast(lookup), F.col("cfop") == F.col("_code"), "left")
+    joined = totals.join(lookup, F.col("cfop") == F.col("_code"), "left")
     return joined.select("cfop", "year", "cfop_description", "item_rows", "difference_total")
 
 

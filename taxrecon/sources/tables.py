@@ -1,13 +1,14 @@
 """Typed scans of the uploaded sheets and dimensions stored as Parquet.
 
-Every scan uses the explicit schema of :mod:`taxrecon.schemas`, so a sheet
-whose columns drift fails at the scan instead of deep inside a job, and
-Catalyst can push filters and column pruning into the Parquet reader.
+Every scan gives the stored columns the types of :mod:`taxrecon.schemas`.  A
+declared column that isn't stored stays missing, so a job that needs it fails
+instead of computing with nulls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from taxrecon.schemas import TABLES
 
@@ -17,8 +18,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    """Read table ``name`` from ``base_dir``: the declared columns that are stored, with their declared types."""
+    path = table_path(base_dir, name)
+    stored = set(spark.read.parquet(path).columns)
+    return spark.read.schema(StructType([field for field in TABLES[name] if field.name in stored])).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -286,17 +286,16 @@ def _relative(path_col: Column, root: str) -> Column:
 
 
 def ingest_uploads(spark: SparkSession, upload_root: str, uploads: DataFrame) -> DataFrame:
-    """Read every workbook under ``upload_root`` that the manifest accepts.
+    """Read every listed ``.xlsx`` workbook under ``upload_root``, whatever its size.
 
-    The manifest's rules are applied in the scan itself (extension glob, size
-    filter on file length), so rejected files are never opened; the accepted
-    manifest rows then supply each file's declared sheet kind.
+    The manifest's size limit is advice to whoever uploads; a larger workbook is
+    read all the same.  The manifest supplies each file's declared sheet kind.
     """
     from taxrecon.sources import manifest
-    accepted = (manifest.screen(uploads).filter(F.col("accepted"))
+    accepted = (manifest.screen(uploads).filter(F.coalesce("reason", F.lit("size")) == "size")
                 .select(F.col("path").alias("source_file")))
     kinds = uploads.select(F.col("path").alias("source_file"), "declared_kind")
-    files = workbook_files(spark, upload_root, max_bytes=manifest.MAX_BYTES)
+    files = workbook_files(spark, upload_root)
     rows = parse_workbooks(files, relative_to=upload_root,
                            spread=spark.sparkContext.defaultParallelism)
     return rows.join(accepted, "source_file", "left_semi").join(kinds, "source_file", "left")

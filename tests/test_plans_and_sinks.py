@@ -1,5 +1,6 @@
 """Physical-plan properties and sink round trips."""
 
+import pytest
 import datetime as dt
 import os
 import tempfile
@@ -170,3 +171,27 @@ def test_detail_from_ingest_prunes_and_matches(spark, tmp_path):
     pruned = [line for line in scans if "PartitionFilters: [isnotnull(year" in line]
     assert scans and pruned and len(pruned) * 2 == len(scans)
     assert all("GreaterThanOrEqual(cfop_code,5000)" in line for line in pruned)
+
+
+def test_missing_stored_columns_fail_by_name(spark, tmp_path):
+    from taxrecon.plans import subsidy
+    from taxrecon.schemas import MissingColumnsError
+
+    read_table(spark, SF, "fiscal_items").drop("stated_rate", "icms_value").write.parquet(f"{tmp_path}/fiscal_items.parquet")
+    with pytest.raises(MissingColumnsError, match="stated_rate, icms_value"):
+        subsidy.icms_subsidy_by_year(spark, str(tmp_path))
+
+
+def test_distinct_estimates_of_small_groups(spark):
+    from taxrecon.operators.approx import distinct_estimate
+
+    rows = spark.range(4000 * 15).selectExpr("id % 4000 AS k", "id AS v")
+    assert distinct_estimate(rows, ["k"], "v", "n").filter("abs(n - 15) > 0.75").count() == 0
+
+
+def test_copies_are_sampled_independently(spark):
+    from taxrecon.operators.approx import sample_per_group
+
+    rows = spark.range(1000).selectExpr("1 AS g", "id")
+    drawn = sample_per_group(rows.union(rows), "g", 25, 7, ["id"])
+    assert drawn.count() == 25 and drawn.distinct().count() >= 20
