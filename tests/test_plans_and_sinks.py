@@ -1,10 +1,10 @@
 """Physical-plan properties and sink round trips."""
 
-import pytest
 import datetime as dt
 import os
 import tempfile
 
+import pytest
 from conftest import DATA_DIR
 from taxrecon.plans import dimensions, quality
 from taxrecon.plans import subsidy as subsidy_jobs
