@@ -118,6 +118,21 @@ def difal_carryforward(difal: DataFrame) -> DataFrame:
         money(F.col("reported")).alias("reported_carry_out"))
 
 
+def difal_paid_vs_due(difal: DataFrame) -> DataFrame:
+    """DIFAL paid against the due amount of the roll-forward, per company, state and year.
+
+    Paid rows and rolled periods are stacked and summed together, so neither side
+    can repeat the other's rows.
+    """
+    keys = ["cnpj", "uf", F.year("period").cast("long").alias("year")]
+    paid = difal.select(*keys, "difal_paid", F.col("difal_paid").isNull().alias("unstated"))
+    due = difal_carryforward(difal).select(*keys, "due")
+    return (paid.unionByName(due, allowMissingColumns=True).groupBy("cnpj", "uf", "year")
+            .agg(F.count("due").alias("periods"), total("difal_paid").alias("difal_paid_total"),
+                 F.count_if("unstated").alias("unstated_rows"), total("due").alias("due_total"))
+            .withColumn("paid_minus_due", money(F.col("difal_paid_total") - F.col("due_total"))))
+
+
 def icms_periods(contributions: DataFrame, assessment: DataFrame, keys=PERIOD_KEYS,
                  tolerance: Decimal = TOLERANCE, check_unique: bool = False) -> DataFrame:
     """Gap between gross revenue and contribution base per company period, and

@@ -266,6 +266,19 @@ def single_rounding_subsidy(rows: DataFrame, rate_col: str = "export_rate") -> D
                                  - F.col("icms_value"), 2)))
 
 
+def legacy_by_company_year(rows: DataFrame, detail: DataFrame) -> DataFrame:
+    """Total ``subsidy`` per company and year beside the routed analysis's difference.
+
+    The two sides meet as sums, so repeated items can't multiply each other.
+    Years that the routed analysis leaves out have no ``routed_total``.
+    """
+    legacy = rows.groupBy("cnpj", period_year("period").cast("long").alias("year")).agg(
+        F.count(F.lit(1)).alias("item_rows"), F.count_if(F.col("subsidy").isNull()).alias("null_rows"),
+        money(F.coalesce(F.sum("subsidy"), F.lit(0))).alias("legacy_total"))
+    routed = by_company_year(detail).select("cnpj", "year", F.col("difference_total").alias("routed_total"))
+    return legacy.join(routed, ["cnpj", "year"], "left")
+
+
 def flat_rate_variant(items: DataFrame, rates: DataFrame) -> DataFrame:
     """Outbound items with blank routes as EX/EX, matrix rates for zero rates,
     exports at 18% and the subsidy rounded once."""

@@ -96,8 +96,7 @@ def difal_credit_carryforward(spark: SparkSession, tables_dir: str) -> DataFrame
     return ex.difal_carryforward(_t(spark, tables_dir, "difal_assessment"))
 
 
-DIFAL_CREDIT_CARRYFORWARD_SQL = """
-WITH RECURSIVE periods AS (
+_ROLL_CTE = """periods AS (
   SELECT cnpj, uf, period,
          SUM(COALESCE(prior_credit_balance, 0)) AS prior,
          SUM(COALESCE(debit_value, 0) + COALESCE(other_debits, 0) - COALESCE(credit_value, 0)
@@ -116,7 +115,10 @@ roll AS (
   SELECT x.cnpj, x.uf, x.period, x.n, x.net_debit, x.reported, r.carry_out,
          CAST(GREATEST(r.carry_out - x.net_debit, 0) AS DECIMAL(38,2))
   FROM roll r JOIN numbered x ON x.cnpj = r.cnpj AND x.uf = r.uf AND x.n = r.n + 1
-)
+)"""
+
+DIFAL_CREDIT_CARRYFORWARD_SQL = f"""
+WITH RECURSIVE {_ROLL_CTE}
 SELECT cnpj, uf, period, CAST(carry_in AS DECIMAL(18,2)) AS carry_in,
        CAST(GREATEST(net_debit - carry_in, 0) AS DECIMAL(18,2)) AS due,
        CAST(carry_out AS DECIMAL(18,2)) AS carry_out,
@@ -125,6 +127,27 @@ FROM roll
 """
 
 
+def difal_paid_vs_rolled_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DIFAL paid against the amount due by the balance roll-forward, to find over- and underpaid years."""
+    return ex.difal_paid_vs_due(_t(spark, tables_dir, "difal_assessment"))
+
+
+DIFAL_PAID_VS_ROLLED_DUE_SQL = f"""
+WITH RECURSIVE {_ROLL_CTE},
+due AS (
+  SELECT cnpj, uf, YEAR(period) AS year, SUM(GREATEST(net_debit - carry_in, 0)) AS due FROM roll GROUP BY ALL
+),
+paid AS (
+  SELECT cnpj, uf, YEAR(period) AS year, COUNT(DISTINCT period) AS periods,
+         COALESCE(SUM(difal_paid), 0) AS paid, COUNT(*) - COUNT(difal_paid) AS unstated_rows
+  FROM difal_assessment GROUP BY ALL
+)
+SELECT cnpj, uf, year, periods, CAST(paid AS DECIMAL(18,2)) AS difal_paid_total, unstated_rows,
+       CAST(due AS DECIMAL(18,2)) AS due_total, CAST(paid - due AS DECIMAL(18,2)) AS paid_minus_due
+FROM paid JOIN due USING (cnpj, uf, year)
+"""
+
+
 # ---------------------------------------------------------------- ICMS exclusion
 
 def icms_exclusion_periods(spark: SparkSession, tables_dir: str) -> DataFrame:

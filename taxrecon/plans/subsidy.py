@@ -26,6 +26,7 @@ from taxrecon.plans.sql_parts import (
     strip,
     treatment_label,
 )
+from taxrecon.plans.sql_parts import period_year as period_year_sql
 from taxrecon.session import run_dir
 from taxrecon.sources import sinks
 from taxrecon.sources.tables import read_table
@@ -371,6 +372,46 @@ FROM rated
 """
 
 
+def subsidy_legacy_difference(spark: SparkSession, tables_dir: str, state: str = HOME_STATE,
+                              out_dir: str | None = None) -> DataFrame:
+    """The older analysis's subsidy per company and year, beside the routed analysis's figure.
+
+    Writes the outbound items with their export rate and subsidy to ``out_dir``
+    and totals what was written.
+    """
+    rated = sub.dated_export_rate(items(spark, tables_dir), *dimensions.state_rate(state))
+    rows = sub.single_rounding_subsidy(rated).select(
+        "cnpj", "source_file", "source_row", "period", "cfop", "operation_value", "stated_rate",
+        "icms_value", "export_rate", "subsidy")
+    path = sinks.write_table(rows, f"{out_dir or run_dir(spark, 'legacy-subsidy')}/detail")
+    return sub.legacy_by_company_year(sinks.read_back(spark, path, rows), detail(spark, tables_dir))
+
+
+SUBSIDY_LEGACY_DIFFERENCE_SQL = f"""
+WITH {SUBSIDY_CTE},
+rated AS (
+  SELECT cnpj, {period_year_sql('period')} AS year,
+         CASE WHEN {ascii_int('cfop')} >= 7000 AND stated_rate = 0
+                   AND {period_date('period')} <= DATE '2023-03-13' THEN 18 ELSE 19 END AS percent,
+         operation_value, icms_value
+  FROM fiscal_items WHERE {ascii_int('cfop')} >= 5000
+),
+legacy AS (
+  SELECT cnpj, year, ROUND(CAST(operation_value AS DECIMAL(30,2)) * CAST(percent * 0.01 AS DECIMAL(4,2))
+                           - icms_value, 2) AS subsidy
+  FROM rated
+),
+routed AS (
+  SELECT cnpj, year, SUM(icms_difference) AS routed_total FROM subsidy_detail GROUP BY cnpj, year
+)
+SELECT l.cnpj, l.year, COUNT(*)::BIGINT AS item_rows, COUNT(*) FILTER (WHERE subsidy IS NULL)::BIGINT AS null_rows,
+       CAST(COALESCE(SUM(subsidy), 0) AS DECIMAL(18,2)) AS legacy_total,
+       CAST(ANY_VALUE(routed_total) AS DECIMAL(18,2)) AS routed_total
+FROM legacy l LEFT JOIN routed r ON l.cnpj = r.cnpj AND l.year = r.year
+GROUP BY l.cnpj, l.year
+"""
+
+
 def subsidy_flat_rate_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subsidy with blank routes as EX/EX, matrix rates for zero rates, exports at 18%
     and a single rounding, over the outbound items."""

@@ -423,3 +423,28 @@ def test_uniqueness_check_on_period_joins(spark):
     assert exclusions.difal_detail(difal, contributions).count() == 2
     with pytest.raises(ValueError):
         exclusions.difal_detail(difal, contributions, check_unique=True)
+
+
+def test_difal_due_carries_a_credit_into_the_next_year(spark):
+    rows = [{"cnpj": "1", "uf": "SP", "period": dt.date(2023, 12, 1), "difal_paid": D(0), "debit_value": D(100), "credit_value": D(250)},
+            {"cnpj": "1", "uf": "SP", "period": dt.date(2024, 1, 1), "debit_value": D(200)},
+            {"cnpj": "1", "uf": "SP", "period": dt.date(2024, 2, 1), "difal_paid": D(40), "debit_value": D(30)}]
+    found = {tuple(row) for row in exclusions.difal_paid_vs_due(frame(spark, DIFAL_ASSESSMENT, rows)).collect()}
+    # The credit of 150 left in December lowers January's due amount from 200 to 50.
+    assert found == {("1", "SP", 2023, 1, D(0), 0, D(0), D(0)), ("1", "SP", 2024, 2, D(40), 1, D(80), D(-40))}
+
+
+def test_legacy_subsidy_is_rounded_once_and_stands_beside_the_routed_total(spark):
+    def item(period, cfop, stated, value, icms):
+        return {"cnpj": "1", "period": period, "cfop": cfop, "stated_rate": D(stated), "operation_value": D(value), "icms_value": icms}
+
+    rows = [item("01/03/2023", "7101", 0, 100, D(0)),         # old rate, 18%: 18.00
+            item("01/03/2023", "5101", 12, "10.50", D(1)),    # 19%: 0.995, so 1.00
+            item("01/04/2023", "5101", 12, 100, None),        # no ICMS, no subsidy
+            item("01/04/2023", "1101", 12, 100, D(0)),        # inbound
+            item("01/01/2025", "5101", 12, 100, D(20))]       # -1.00, after the routed years
+    rated = subsidy.dated_export_rate(frame(spark, FISCAL_ITEMS, rows), 18, 19, dt.date(2023, 3, 13))
+    routed = spark.createDataFrame([("1", 2023, D(0), D(7)), ("1", 2023, D(12), D(2))],
+                                   "cnpj string, year bigint, stated_rate decimal(7,4), icms_difference decimal(18,2)")
+    found = {tuple(row) for row in subsidy.legacy_by_company_year(subsidy.single_rounding_subsidy(rated), routed).collect()}
+    assert found == {("1", 2023, 3, 1, D(19), D(9)), ("1", 2025, 1, 0, D(-1), None)}
