@@ -190,17 +190,15 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
     bounds = plan[:, 0] << 44 | plan[:, 1]
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
 
-    def place(batches):
-        for batch in batches:
-            length, number = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("length", "__number"))
-            entry = plan[np.searchsorted(bounds, length << 44 | number, "right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(name) for name in names] + [pa.array(entry[:, 3] + number - entry[:, 1]), pa.array(entry[:, 4])],
-                names=[*names, "sequence_id", "offset"])
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        length, number = length.to_numpy(zero_copy_only=False), number.to_numpy(zero_copy_only=False)
+        entry = plan[np.searchsorted(bounds, length << 44 | number, "right") - 1]
+        return pa.StructArray.from_arrays([pa.array(entry[:, 3] + number - entry[:, 1]), pa.array(entry[:, 4])], ["sequence_id", "offset"])
 
     rows = numbered(pieces.select(*names), "length", order, "__number")
-    return rows.mapInArrow(place, rows.drop("__number").withColumns(
-        {"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema)
+    rows = rows.withColumn("__place", place(F.col("length").cast("bigint"), F.col("__number").cast("bigint")))
+    return rows.select(*[F.col(f"`{name}`") for name in names], "__place.sequence_id", "__place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, with_ids: bool = True,
