@@ -6,7 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -251,21 +253,23 @@ COUNTED_TABLES = ["fiscal_items", "pis_cofins_items", "contributions", "icms_ass
                   "rate_changes", "cfop_codes", "upload_files"]
 
 
+def _row_count(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Rows of a stored table; 0 if it is missing or one of its files is unreadable."""
+    try:
+        return read_table(spark, tables_dir, name).count()
+    except AnalysisException:
+        return 0
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return 0
+
+
 def dimension_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every input and dimension table; an unreadable table counts 0."""
-    parts = []
-    for name in COUNTED_TABLES:
-        try:
-            table = read_table(spark, tables_dir, name)
-            table.schema  # resolves the scan, so a missing table fails here
-            part = table.agg(F.count(F.lit(1)).alias("row_count"))
-        except Exception:
-            part = spark.range(1).select(F.lit(0).cast("long").alias("row_count"))
-        parts.append(part.select(F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [F.struct(F.lit(name).alias("table_name"), F.lit(_row_count(spark, tables_dir, name)).cast("long").alias("row_count"))
+              for name in COUNTED_TABLES]
+    return spark.range(1).select(F.inline(F.array(*counts)))
 
 
 DIMENSION_ROW_COUNTS_SQL = "\nUNION ALL\n".join(

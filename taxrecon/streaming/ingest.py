@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from taxrecon.operators import quality
+from taxrecon.schemas import TABLES
 from taxrecon.streaming.common import read_arrivals, run, trigger_kwargs
 
 
@@ -44,10 +46,11 @@ def ingest_available(spark: SparkSession, landing_dir: str, out_dir: str, checkp
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed rows of both tables, with the rule flags."""
+    """The committed rows of both tables, with the rule flags; either may have none."""
     columns = ["cnpj", "source_file", "source_row", "period_date", "year", "cfop_code",
                "route_ok", "cst_ok", "rate_ok", "amounts_ok", "quarantined"]
-    typed = spark.read.parquet(f"{out_dir}/typed")
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    items = spark.createDataFrame([], StructType(TABLES["fiscal_items"]))
+    schema = quality.with_rule_flags(items).select(*columns).schema
+    typed, quarantine = (spark.read.schema(schema).parquet(f"{out_dir}/{table}") for table in ("typed", "quarantine"))
     return (typed.select(*columns).withColumn("year", F.col("year").cast("long"))
             .unionByName(quarantine.select(*columns)))

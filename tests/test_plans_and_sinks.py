@@ -6,10 +6,14 @@ import tempfile
 
 import pytest
 from conftest import DATA_DIR
+from pyspark.sql import functions as F
+from taxrecon.operators import quality as quality_rules
 from taxrecon.plans import dimensions, quality
 from taxrecon.plans import subsidy as subsidy_jobs
+from taxrecon.schemas import TABLES
 from taxrecon.sources import sinks
 from taxrecon.sources.tables import read_table
+from taxrecon.streaming import ingest
 
 SF = os.path.join(DATA_DIR, "sf0.001")
 
@@ -195,3 +199,26 @@ def test_copies_are_sampled_independently(spark):
     rows = spark.range(1000).selectExpr("1 AS g", "id")
     drawn = sample_per_group(rows.union(rows), "g", 25, 7, ["id"])
     assert drawn.count() == 25 and drawn.distinct().count() >= 20
+
+
+def test_unreadable_tables_count_no_rows(spark, tmp_path):
+    spark.range(3).select(F.col("id").cast("string").alias("cfop_code")).write.parquet(str(tmp_path / "cfop_codes.parquet"))
+    for name in ("ledger", "rate_changes"):
+        spark.range(3).select(F.col("id").cast("string").alias("cnpj")).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Made up for the test: a file that isn't Parquet beside a good one, and one alone.
+    (tmp_path / "ledger.parquet" / "part-99999.parquet").write_bytes(b"not a parquet file")
+    (tmp_path / "upload_files.parquet").write_bytes(b"not a parquet file")
+    counts = {row.table_name: row.row_count for row in quality.dimension_row_counts(spark, str(tmp_path)).collect()}
+    assert counts == dict.fromkeys(quality.COUNTED_TABLES, 0) | {"cfop_codes": 3, "rate_changes": 3}
+
+
+@pytest.mark.parametrize("quarantined", [True, False])
+def test_streamed_ingest_with_one_table_empty(spark, tmp_path, quarantined):
+    items = quality_rules.with_rule_flags(read_table(spark, SF, "fiscal_items"))
+    rows = items.filter(F.col("quarantined") == quarantined).select(*TABLES["fiscal_items"].names)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows.write.parquet(landing)
+    ingest.ingest_available(spark, landing, out, str(tmp_path / "checkpoints"))
+    found = ingest.ingested(spark, out)
+    assert found.count() == rows.count() > 0
+    assert found.filter(F.col("quarantined") != quarantined).count() == 0
