@@ -1,14 +1,13 @@
 """Toxicity scores by nearest labelled examples under exact TF-IDF cosine.
 
-Terms are word stems (the first five bytes of a lower-cased word).  The vocabulary
-holds the stems that mark toxic examples best and the commonest stems, against
-which the marked ones are weighed: one slip in a long text differs from abuse all
-over it.  Document frequencies come from the whole corpus.
-
-The examples are kept in an inverted index whose postings lie in blocks of similar
-examples with the largest weight of each term.  The maxima bound the cosine of a
-text with anything in a block, so blocks are read from the highest bound down until
-no other can hold a nearer example.  The result equals a full comparison.
+Terms are word stems (the first five bytes of a lower-cased word), and every stem of
+the examples counts.  Besides its IDF over the whole corpus a stem is weighed by how
+surely it goes with toxic examples and by how common it is: rare words of a topic
+would drown the abusive ones, and against common words one slip in a long text
+differs from abuse all over it.
+
+A text is compared with all examples: by a matrix product over the commonest stems,
+and by lists of the examples that hold a stem for all others.
 """
 
 from __future__ import annotations
@@ -25,9 +24,11 @@ from taxrecon.llm.frames import add_text_columns
 from taxrecon.llm.labelled import examples, vote
 
 STEM_BYTES = 5
-MARKED_STEMS = 32
-COMMON_STEMS = 64
-BLOCK = 64
+#: Chi-squared statistic at which a stem has a quarter of the weight of a sure sign; chance alone seldom gives 10.
+DOUBT = 30
+#: Stems compared by the matrix product; the number changes the speed only.
+MATRIX_STEMS = 512
+QUERIES = 64
 NEIGHBOURS = 5
 SHARPNESS = 4
 EXAMPLES = 8192
@@ -39,17 +40,17 @@ def stems(texts: Texts) -> np.ndarray:
     return texts.span_hashes(starts, np.minimum(ends, starts + STEM_BYTES))
 
 
-def term_counts(texts: Texts, vocabulary: np.ndarray) -> np.ndarray:
-    """Occurrences of each stem of a sorted vocabulary in each text."""
+def term_counts(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place in a sorted vocabulary and occurrences of each known stem, ordered by text."""
     hashes = stems(texts)
     place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
     known = vocabulary[place] == hashes
-    cell = texts.word_text[known] * len(vocabulary) + place[known]
-    return np.bincount(cell, minlength=len(texts) * len(vocabulary)).reshape(len(texts), len(vocabulary))
+    cell, count = np.unique(texts.word_text[known] * len(vocabulary) + place[known], return_counts=True)
+    return cell // len(vocabulary), cell % len(vocabulary), count
 
 
-def choose_vocabulary(column: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Stems that go with label 1 by the chi-squared statistic, and the commonest; as sorted hashes."""
+def weigh_vocabulary(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All stems as sorted hashes, and the weight of each: its bond with label 1 plus the share of texts that hold it."""
     pairs, done = [], 0
     for texts in blocks(column, LETTERS, lower=True):
         own = np.unique(np.stack([stems(texts), (texts.word_text + done).astype(np.uint64)]), axis=1)
@@ -60,10 +61,10 @@ def choose_vocabulary(column: pa.Array, labels: np.ndarray) -> np.ndarray:
     label = labels[owner.astype(np.int64)]
     with_one, with_zero = (np.bincount(number, label == value, minlength=len(known)) for value in (1, 0))
     ones, zeros = float((labels == 1).sum()), float((labels == 0).sum())
-    apart = with_one * (zeros - with_zero) - with_zero * (ones - with_one)
+    apart = np.maximum(with_one * zeros - with_zero * ones, 0)
     seen = with_one + with_zero
-    chi = np.sign(apart) * apart ** 2 / np.maximum(seen * (len(labels) - seen), 1)
-    return np.unique(np.concatenate([known[np.argsort(-chi, kind="stable")[:MARKED_STEMS]], known[np.argsort(-seen, kind="stable")[:COMMON_STEMS]]]))
+    chi = len(labels) * apart ** 2 / np.maximum(ones * zeros * seen * (len(labels) - seen), 1)
+    return known, (chi / (chi + DOUBT)) ** 2 + seen / len(labels)
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -72,9 +73,10 @@ def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         seen = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             for texts in blocks(batch.column(0), LETTERS, lower=True):
-                seen[:-1] += (term_counts(texts, vocabulary) > 0).sum(axis=0)
+                seen[:-1] += np.bincount(term_counts(texts, vocabulary)[1], minlength=len(vocabulary))
                 seen[-1] += len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], names=["term", "n"])
+        term = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(seen[term])], names=["term", "n"])
 
     sums = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     seen = np.zeros(len(vocabulary) + 1)
@@ -82,80 +84,85 @@ def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log((seen[-1] + 1) / np.maximum(seen[:-1], 1))
 
 
+def unit_vectors(texts: Texts, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term and value of the entries of each text's vector of length 1, ordered by text."""
+    text, term, count = term_counts(texts, vocabulary)
+    value = (1 + np.log(count)) * weights[term]
+    norm = np.sqrt(np.bincount(text, value ** 2, minlength=len(texts)))
+    return text, term, (value / np.maximum(norm[text], 1e-9)).astype(np.float32)
+
+
 @dataclass
-class BlockMaxIndex:
-    """Postings of the examples in blocks, with the largest weight of each term in each block."""
+class ExampleIndex:
+    """Vectors of the examples: a matrix for the commonest terms, lists of entries for the others."""
 
     vocabulary: np.ndarray
-    idf: np.ndarray
-    postings: np.ndarray   # block, example in the block, term
-    highest: np.ndarray    # block, term
-    labels: np.ndarray     # block, example in the block
+    weights: np.ndarray
+    column: np.ndarray     # of each term in the matrix, or -1
+    matrix: np.ndarray     # term, example
+    first: np.ndarray      # entry of each term, and the number of entries at the end
+    holders: np.ndarray    # example of each entry
+    values: np.ndarray
+    labels: np.ndarray
     ids: np.ndarray
-    prior: float
-
-    @staticmethod
-    def vectors(texts: Texts, vocabulary: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        counts = term_counts(texts, vocabulary)
-        weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-        return (weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
     @classmethod
-    def build(cls, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray) -> BlockMaxIndex:
-        """Lay the examples out so that similar ones share a block."""
-        groups = [np.arange(len(vectors))]
-        while len(groups[0]) > BLOCK:
-            halves = []
-            for group in groups:
-                spread = vectors[group] - vectors[group].mean(axis=0)
-                axis = np.linalg.eigh(spread.T @ spread)[1][:, -1]
-                group = group[np.argsort(spread @ axis, kind="stable")]
-                halves += [group[:len(group) // 2], group[len(group) // 2:]]
-            groups = sorted(halves, key=len, reverse=True)
-        wide = len(groups[0])
-        postings = np.zeros((len(groups), wide, vectors.shape[1]), np.float32)
-        marks, names = np.zeros((len(groups), wide)), np.full((len(groups), wide), -1, np.int64)
-        for k, group in enumerate(groups):
-            postings[k, :len(group)], marks[k, :len(group)], names[k, :len(group)] = vectors[group], labels[group], ids[group]
-        return cls(vocabulary, idf, postings, postings.max(axis=1), marks, names, float(labels.mean()))
-
-    def nearest(self, queries: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cosines, labels and ids of the nearest examples of each query (cosine 0: no neighbour)."""
-        bounds = queries @ self.highest.T
-        order = np.argsort(-bounds, axis=1)
-        best = np.zeros((len(queries), count), np.float32)
-        label, name = np.zeros((len(queries), count)), np.full((len(queries), count), -1, np.int64)
-        for turn in range(bounds.shape[1]):
-            open_ = np.flatnonzero(np.take_along_axis(bounds, order[:, turn:turn + 1], axis=1)[:, 0] > best.min(axis=1) + 1e-6)
-            if not len(open_):
-                break
-            block = order[open_, turn]
-            for one in np.unique(block):
-                who = open_[block == one]
-                cosine = np.concatenate([best[who], queries[who] @ self.postings[one].T], axis=1)
-                top = np.argpartition(-cosine, count - 1, axis=1)[:, :count]
-                marks = np.concatenate([label[who], np.broadcast_to(self.labels[one], (len(who), self.labels.shape[1]))], axis=1)
-                names = np.concatenate([name[who], np.broadcast_to(self.ids[one], (len(who), self.ids.shape[1]))], axis=1)
-                best[who], label[who], name[who] = (np.take_along_axis(x, top, axis=1) for x in (cosine, marks, names))
-        return best, label, name
+    def build(cls, column: pa.Array, labels: np.ndarray, ids: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray) -> ExampleIndex:
+        parts, done = [], 0
+        for texts in blocks(column, LETTERS, lower=True):
+            text, term, value = unit_vectors(texts, vocabulary, weights)
+            parts.append((text + done, term, value))
+            done += len(texts)
+        holder, term, value = (np.concatenate(some) for some in zip(*parts, strict=True))
+        common = np.argsort(-np.bincount(term, minlength=len(vocabulary)), kind="stable")[:MATRIX_STEMS]
+        place = np.full(len(vocabulary), -1, np.int32)
+        place[common] = np.arange(len(common))
+        inside = place[term] >= 0
+        matrix = np.zeros((len(common), len(labels)), np.float32)
+        matrix[place[term[inside]], holder[inside]] = value[inside]
+        holder, term, value = holder[~inside], term[~inside], value[~inside]
+        order = np.argsort(term, kind="stable")
+        first = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
+        return cls(vocabulary, weights, place, matrix, first, holder[order].astype(np.int32), value[order], labels, ids)
+
+    def cosines(self, text: np.ndarray, term: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
+        """Cosine of each of ``count`` texts with each example."""
+        place, wide = self.column[term], len(self.labels)
+        inside = place >= 0
+        queries = np.zeros((count, len(self.matrix)), np.float32)
+        queries[text[inside], place[inside]] = value[inside]
+        size = self.first[term + 1] - self.first[term]
+        entry = np.arange(size.sum()) + np.repeat(self.first[term] - np.cumsum(size) + size, size)
+        others = np.bincount(np.repeat(text * wide, size) + self.holders[entry], np.repeat(value, size) * self.values[entry], minlength=count * wide)
+        return queries @ self.matrix + others.reshape(count, wide).astype(np.float32)
+
+    def nearest(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and numbers of the nearest examples of each text (cosine 0: no neighbour)."""
+        text, term, value = unit_vectors(texts, self.vocabulary, self.weights)
+        found, most = [], min(NEIGHBOURS, len(self.labels))
+        for start in range(0, len(texts), QUERIES):
+            part = slice(*np.searchsorted(text, [start, start + QUERIES]))
+            cosine = self.cosines(text[part] - start, term[part], value[part], min(QUERIES, len(texts) - start))
+            top = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
+            found.append((np.take_along_axis(cosine, top, axis=1), top))
+        return np.concatenate([one for one, _ in found]), np.concatenate([one for _, one in found])
 
     def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Score of each text and the ids of the examples that voted, nearest first."""
-        cosine, label, name = self.nearest(self.vectors(texts, self.vocabulary, self.idf))
+        cosine, example = self.nearest(texts)
         order = np.argsort(-cosine, axis=1, kind="stable")
-        return vote(cosine ** SHARPNESS, label, self.prior), np.take_along_axis(np.where(cosine > 0, name, -1), order, axis=1)
+        names = np.where(cosine > 0, self.ids[example], -1)
+        return vote(cosine ** SHARPNESS, self.labels[example], float(self.labels.mean())), np.take_along_axis(names, order, axis=1)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = EXAMPLES) -> BlockMaxIndex | None:
+def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = EXAMPLES) -> ExampleIndex | None:
     """Index of at most ``most`` labelled documents; None if they have no words."""
     rows = examples(docs, labels, label, usable, most)
     column, marks = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string()), rows.column("label").to_numpy()
-    vocabulary = choose_vocabulary(column, marks) if len(rows) else np.empty(0, np.uint64)
+    vocabulary, bonds = weigh_vocabulary(column, marks) if len(rows) else (np.empty(0, np.uint64), np.empty(0))
     if not len(vocabulary):
         return None
-    idf = inverse_frequencies(docs, vocabulary)
-    vectors = np.concatenate([BlockMaxIndex.vectors(texts, vocabulary, idf) for texts in blocks(column, LETTERS, lower=True)])
-    return BlockMaxIndex.build(vectors, marks, rows.column("doc_id").to_numpy(), vocabulary, idf)
+    return ExampleIndex.build(column, marks, rows.column("doc_id").to_numpy(), vocabulary, bonds * inverse_frequencies(docs, vocabulary))
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", most: int = EXAMPLES,
