@@ -3,8 +3,9 @@
 Documents are linked by a shared key (equal texts, say).  Every document starts in a
 shard given by its hash.  In each round the documents of a key ask to move to the
 shard that holds most of their neighbours among the shards with room; requests are
-granted up to the shard's quota, whole keys before parts of one.  Documents without
-links fill the rest, so the numbers of rows differ by one at most.
+granted up to the shard's quota, whole keys before parts of one.  Rounds follow until
+they bring no more documents together.  Documents without links fill the rest, so the
+numbers of rows differ by one at most.
 
 All of it is joins and sums over ids and hashes; texts are read once and never
 shuffled.
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from taxrecon.llm.frames import numbered, written
 
-ROUNDS = 4
+#: Rounds without gain that end the propagation: one may only make the room that the next needs.
+IDLE_ROUNDS = 2
 TICKETS = 1024
 _GRAIN = 1 << 20
 
@@ -42,11 +44,28 @@ def _propagate(linked: DataFrame, quota: int, shards: int, turn: int) -> DataFra
     return linked.join(moves, ["link", "shard"], "left").select("row", "link", F.when(lucky, F.col("to")).otherwise(F.col("shard")).alias("shard"))
 
 
+def _apart(linked: DataFrame) -> int:
+    """Rows outside the shard that holds most of their link."""
+    held = linked.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    return held.groupBy("link").agg((F.sum("n") - F.max("n")).alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def _settle(linked: DataFrame, quota: int, shards: int) -> DataFrame:
+    """Repeat rounds until they no longer lower the number of rows apart; the rows as they lay at the lowest."""
+    best, least, turn, idle = linked, _apart(linked), 0, 0
+    while least and idle < IDLE_ROUNDS:
+        linked = written(_propagate(linked, quota, shards, turn), "linked-rows")
+        apart, turn, idle = _apart(linked), turn + 1, idle + 1
+        if apart < least:
+            best, least, idle = linked, apart, 0
+    return best
+
+
 def _by_shard(values: list[int], shard: str = "shard") -> Column:
     return F.element_at(F.array(*map(F.lit, values)), F.col(shard) + 1).cast("bigint")
 
 
-def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int) -> DataFrame:
     """Add ``shard`` (int, from 0) and ``slot`` (bigint, gapless from 0 in each shard).
 
     Rows with equal ``link`` are kept together as far as the quotas allow; a null
@@ -61,8 +80,7 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int, r
     shared = rows.groupBy(link).agg(F.count(F.lit(1)).alias("__n")).filter(F.col(link).isNotNull() & (F.col("__n") > 1))
     marked = rows.select(*names).join(shared, link, "left").withColumn("__row", F.xxhash64(*order))
     linked = written(marked.filter("__n > 1").select(F.col("__row").alias("row"), F.col(link).alias("link"), first.alias("shard")), "linked-rows")
-    for turn in range(rounds):
-        linked = written(_propagate(linked, total // shards, shards, turn), "linked-rows")
+    linked = _settle(linked, total // shards, shards)
     labels = linked.groupBy(F.col("row").alias("__row"), F.col("link").alias("__link")).agg(F.min("shard").alias("__label"))
     placed = (marked.join(labels, (marked["__row"] == labels["__row"]) & (marked[link] == labels["__link"]), "left")
               .select(*[marked[name] for name in names], F.coalesce("__label", first).alias("shard"), F.col("__label").isNull().cast("int").alias("__free")))
