@@ -1,7 +1,7 @@
 """Toxicity scores by nearest labelled examples under exact TF-IDF cosine.
 
-Terms are word stems (the first five bytes of a lower-cased word), and every stem of
-the examples counts.  Besides its IDF over the whole corpus a stem is weighed by how
+Terms are word stems (the first five characters of a lower-cased word), in scripts
+without spaces every two neighbouring characters, and all terms of the examples count.  Besides its IDF over the whole corpus a stem is weighed by how
 surely it goes with toxic examples and by how common it is: rare words of a topic
 would drown the abusive ones, and against common words one slip in a long text
 differs from abuse all over it.
@@ -23,7 +23,10 @@ from taxrecon.llm.arrays import LETTERS, Texts, blocks
 from taxrecon.llm.frames import add_text_columns
 from taxrecon.llm.labelled import examples, vote
 
-STEM_BYTES = 5
+STEM_CHARACTERS = 5
+GRAM_CHARACTERS = 2
+#: First two UTF-8 bytes of scripts without spaces: Thai, Lao and Tibetan, Burmese, Khmer, Chinese and Japanese, rare Chinese signs.
+UNSPACED = ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE2BA, 0xE9BF), (0xF0A0, 0xF0B3))
 #: Chi-squared statistic at which a stem has a quarter of the weight of a sure sign; chance alone seldom gives 10.
 DOUBT = 30
 #: Stems compared by the matrix product; the number changes the speed only.
@@ -34,18 +37,34 @@ SHARPNESS = 4
 EXAMPLES = 8192
 
 
-def stems(texts: Texts) -> np.ndarray:
-    """Hash of the stem of each word."""
+def stems(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of the stem of each word, and of each pair of characters in scripts without spaces."""
     starts, ends = texts.words
-    return texts.span_hashes(starts, np.minimum(ends, starts + STEM_BYTES))
+    size = len(texts.data)
+    letters = np.concatenate([np.flatnonzero((texts.data & 0xC0) != 0x80), np.full(STEM_CHARACTERS, size)])
+    high = np.flatnonzero(texts.data[:-1] >= 0xE0)
+    code = texts.data[high].astype(np.int32) << 8 | texts.data[high + 1]
+    grams = high[np.any([(code >= low) & (code <= top) for low, top in UNSPACED], axis=0)]
+    if not len(grams):
+        return texts.span_hashes(starts, np.minimum(ends, letters[np.searchsorted(letters, starts) + STEM_CHARACTERS])), texts.word_text
+    # a word of another script begins at the start of a word or right after a sign of these
+    after = letters[np.searchsorted(letters, grams) + 1]
+    begins = np.setdiff1d(np.union1d(starts, after[after < size]), grams)
+    begins = begins[texts.inside[begins]]
+    stop = np.append(grams, size)[np.searchsorted(grams, begins)]
+    first = np.concatenate([begins, grams])
+    last = np.concatenate([np.minimum(stop, letters[np.searchsorted(letters, begins) + STEM_CHARACTERS]),
+                           letters[np.searchsorted(letters, grams) + GRAM_CHARACTERS]])
+    word = np.searchsorted(starts, first, "right") - 1
+    return texts.span_hashes(first, np.minimum(last, ends[word])), texts.word_text[word]
 
 
 def term_counts(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, place in a sorted vocabulary and occurrences of each known stem, ordered by text."""
-    hashes = stems(texts)
+    hashes, text = stems(texts)
     place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
     known = vocabulary[place] == hashes
-    cell, count = np.unique(texts.word_text[known] * len(vocabulary) + place[known], return_counts=True)
+    cell, count = np.unique(text[known] * len(vocabulary) + place[known], return_counts=True)
     return cell // len(vocabulary), cell % len(vocabulary), count
 
 
@@ -53,8 +72,8 @@ def weigh_vocabulary(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
     """All stems as sorted hashes, and the weight of each: its bond with label 1 plus the share of texts that hold it."""
     pairs, done = [], 0
     for texts in blocks(column, LETTERS, lower=True):
-        own = np.unique(np.stack([stems(texts), (texts.word_text + done).astype(np.uint64)]), axis=1)
-        pairs.append(own)
+        hashes, text = stems(texts)
+        pairs.append(np.unique(np.stack([hashes, (text + done).astype(np.uint64)]), axis=1))
         done += len(texts)
     stem, owner = np.concatenate(pairs, axis=1)
     known, number = np.unique(stem, return_inverse=True)

@@ -33,3 +33,17 @@ def test_many_different_insults_are_known(spark):
 
     recall, wrong = held_out_recall(spark, make)
     assert recall >= 0.9 and wrong <= 0.02
+
+
+def test_insults_inside_text_without_spaces_are_known(spark):
+    # The signs are drawn at random for the test and mean nothing.
+    draw = random.Random(4)
+    plain = [chr(0x4E00 + k) for k in range(200)]
+    insults = ["".join(chr(0x6000 + 2 * k + n) for n in range(2)) for k in range(10)]
+
+    def make(toxic):
+        signs = draw.choices(plain, k=40)
+        return "".join(signs[:20] + (draw.choices(insults, k=2) if toxic else []) + signs[20:])
+
+    recall, wrong = held_out_recall(spark, make)
+    assert recall >= 0.9 and wrong <= 0.02
