@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 1024
+#: Bytes that are hashed at once, so that tables over single bytes stay small however long a text is.
+SEGMENT = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -41,12 +43,12 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash multiplier and of its inverse modulo 2**64."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash multiplier and of its inverse modulo 2**64, for one segment."""
     out = []
     for base in (_MULTIPLIER, _INVERSE):
-        powers = np.full(size, base, np.uint64)
+        powers = np.full(SEGMENT, base, np.uint64)
         powers[0] = 1
         out.append(np.cumprod(powers, dtype=np.uint64))
     return out[0], out[1]
@@ -59,15 +61,18 @@ class Texts:
         self.data = LOWER[data] if lower else data
         self.offsets = offsets
         self.word_bytes = word_bytes
+        self._segment = -1, np.zeros(1, np.uint64)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a value per byte over each document."""
-        total = np.zeros(len(flags) + 1, np.result_type(flags.dtype, np.int64))
-        np.cumsum(flags, out=total[1:])
-        return total[self.offsets[1:]] - total[self.offsets[:-1]]
+        total = np.zeros(len(self), np.result_type(flags.dtype, np.int64))
+        some = np.flatnonzero(np.diff(self.offsets))
+        if len(some):
+            total[some] = np.add.reduceat(flags, self.offsets[some], dtype=total.dtype)
+        return total
 
     @cached_property
     def inside(self) -> np.ndarray:
@@ -105,19 +110,56 @@ class Texts:
         solid = np.searchsorted(self.words[0], ends) > np.searchsorted(self.words[0], starts)
         return starts[solid], ends[solid], owner[solid]
 
-    @cached_property
-    def _prefix(self) -> np.ndarray:
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * self._power[0][:len(self.data)], out=total[1:])
+    def _prefix(self, base: int) -> np.ndarray:
+        """Running hash sums of the segment that begins at ``base``; the last one asked for is kept."""
+        if self._segment[0] != base:
+            data = self.data[base:base + SEGMENT]
+            total = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_BYTE_CODES[data] * _powers()[0][:len(data)], out=total[1:])
+            self._segment = base, total
+        return self._segment[1]
+
+    def _segment_hashes(self, base: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash sums of the spans that begin in a segment."""
+        prefix, stop = self._prefix(base), base + SEGMENT
+        total = (prefix[np.minimum(ends, stop) - base] - prefix[starts - base]) * _powers()[1][starts - base]
+        for one in np.flatnonzero(ends > stop):
+            for at in range(stop, int(ends[one]), SEGMENT):
+                codes = _BYTE_CODES[self.data[at:min(at + SEGMENT, int(ends[one]))]]
+                shift = pow(_MULTIPLIER, at - int(starts[one]), 1 << 64)
+                total[one:one + 1] += (codes * _powers()[0][:len(codes)]).sum(keepdims=True) * np.uint64(shift)
         return total
 
-    @cached_property
-    def _power(self) -> tuple[np.ndarray, np.ndarray]:
-        return _powers(max(2 * BLOCK_BYTES, 1 << int(len(self.data) + 1).bit_length()))
-
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the bytes of each span."""
-        return mix((self._prefix[ends] - self._prefix[starts]) * self._power[1][starts] + (ends - starts).astype(np.uint64))
+        if len(self.data) < SEGMENT:
+            total = self._segment_hashes(0, starts, ends)
+        else:
+            order, total = np.argsort(starts, kind="stable"), np.empty(len(starts), np.uint64)
+            for base in range(0, len(self.data) + 1, SEGMENT):
+                part = order[slice(*np.searchsorted(starts, [base, base + SEGMENT], sorter=order))]
+                if len(part):
+                    total[part] = self._segment_hashes(base, starts[part], ends[part])
+        return mix(total + (ends - starts).astype(np.uint64))
+
+    def fourgrams(self, signs: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A 32-bit hash and the document of every four bytes in a row within a document, a segment at a time.
+
+        ``signs`` maps bytes to others first.
+        """
+        size = len(self.data)
+        for base in range(0, size, SEGMENT):
+            data = self.data[base:base + SEGMENT + 3]
+            data = (data if signs is None else signs[data]).astype(np.uint32)
+            count = max(0, len(data) - 3)
+            code = np.zeros(count, np.uint32)
+            for at in range(4):
+                code |= data[at:at + count] << np.uint32(8 * at)
+            low, high = np.searchsorted(self.offsets, [base, base + count])
+            edges = np.concatenate([[base], self.offsets[low:high], [base + count]])
+            owner = np.repeat(np.searchsorted(self.offsets, edges[:-1], "right") - 1, np.diff(edges))
+            whole = np.arange(base + 4, base + 4 + count) <= self.offsets[owner + 1]
+            yield code[whole] * np.uint32(2654435761), owner[whole]
 
     @cached_property
     def word_hashes(self) -> np.ndarray:

@@ -23,6 +23,7 @@ from taxrecon.llm.frames import add_text_columns
 from taxrecon.llm.labelled import examples, vote
 
 BUCKETS = 1024
+BUCKET_SHIFT = np.uint32(22)
 DIMENSIONS = 32
 NEIGHBOURS = 7
 SHARPNESS = 8
@@ -34,17 +35,13 @@ _CLASS[65:91], _CLASS[97:123], _CLASS[48:58], _CLASS[128:] = 65, 97, 48, 97
 
 def term_counts(texts: Texts) -> np.ndarray:
     """Occurrences of each term in each text; the last term stands for repeated windows."""
-    signs, size = _CLASS[texts.data].astype(np.uint32), len(texts.data)
-    code = np.zeros(size, np.uint32)
-    for at in range(4):
-        code[:size - at] |= signs[at:] << np.uint32(8 * at)
-    cell = ((code * np.uint32(2654435761)) >> np.uint32(22)).astype(np.intp)
-    cell += np.repeat(np.arange(len(texts)) * BUCKETS, np.diff(texts.offsets))
-    counts = np.bincount(cell, minlength=len(texts) * BUCKETS).reshape(len(texts), BUCKETS)
+    counts = np.zeros(len(texts) * BUCKETS, np.int64)
+    for gram, owner in texts.fourgrams(_CLASS):
+        counts += np.bincount(owner * BUCKETS + (gram >> BUCKET_SHIFT), minlength=len(counts))
     first, hashes = texts.windows(3)
     owner = texts.word_text[first]
     repeats = np.bincount(owner[repeated(owner, hashes)[0]], minlength=len(texts))
-    return np.column_stack([counts, repeats])
+    return np.column_stack([counts.reshape(len(texts), BUCKETS), repeats])
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -106,8 +103,8 @@ def with_quality(docs: DataFrame, labels: DataFrame, usable: Column, label: str
                  keep: list[str] | None = None) -> DataFrame:
     """Add ``score`` (double, 0 to 1): how likely the whole text has label 1.
 
-    Only ``text`` enters the score.  Null and empty texts have no terms and get the
-    share of label 1 among the examples; without examples every score is 0.5;
+    Only the row's own ``text`` enters the score.  Texts under four bytes, null and
+    empty ones included, have no terms and get the share of label 1 among the examples; without examples every score is 0.5;
     repeated rows score alike; an empty table stays empty; a column named ``score``
     is replaced.
     """

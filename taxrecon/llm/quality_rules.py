@@ -22,6 +22,7 @@ from taxrecon.llm.arrays import SOLID, Texts, blocks, repeated
 from taxrecon.llm.frames import add_text_columns
 
 BUCKETS = 1 << 16
+BUCKET_SHIFT = np.uint32(16)
 LEAST_RATIO = -0.5
 
 SYMBOLS = np.zeros(256, bool)
@@ -62,29 +63,17 @@ def trusted(texts: Texts, table: np.ndarray) -> np.ndarray:
     return ~base_failed(words, repeats) & (symbols == 0) & (lines == 0) & (20 * repeats <= words) & (5 * capitals <= chars)
 
 
-def grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket of the 4-gram at each byte, and whether it lies within one text."""
-    size = len(texts.data)
-    code = np.zeros(size, np.uint32)
-    for at in range(4):
-        code[:size - at] |= texts.data[at:].astype(np.uint32) << np.uint32(8 * at)
-    whole = np.ones(size, bool)
-    for at in range(1, 4):
-        ends = texts.offsets[1:] - at
-        whole[ends[ends >= texts.offsets[:-1]]] = False
-    return ((code * np.uint32(2654435761)) >> np.uint32(16)).astype(np.intp), whole
-
-
 def log_ratios(docs: DataFrame, text: str = "text") -> np.ndarray:
     """``log p_target / p_raw`` of each hash bucket, from the counts of all documents."""
     def count(batches):
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for texts in blocks(batch.column(0), SOLID):
-                bucket, whole = grams(texts)
-                good = np.repeat(trusted(texts, figures(texts)), np.diff(texts.offsets))
-                raw += np.bincount(bucket[whole], minlength=BUCKETS)
-                target += np.bincount(bucket[whole & good], minlength=BUCKETS)
+                good = trusted(texts, figures(texts))
+                for gram, owner in texts.fourgrams():
+                    bucket = gram >> BUCKET_SHIFT
+                    raw += np.bincount(bucket, minlength=BUCKETS)
+                    target += np.bincount(bucket[good[owner]], minlength=BUCKETS)
         seen = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(raw[seen]), pa.array(target[seen])], names=["bucket", "raw", "target"])
 
@@ -113,9 +102,12 @@ def judge(docs: DataFrame, least_ratio: float = LEAST_RATIO, keep: list[str] | N
     def compute(column: pa.Array) -> list:
         tables, scores = [np.zeros((5, 0), np.int64)], [np.zeros(0)]
         for texts in blocks(column, SOLID):
-            bucket, whole = grams(texts)
+            total, count = np.zeros(len(texts)), np.zeros(len(texts))
+            for gram, owner in texts.fourgrams():
+                total += np.bincount(owner, ratios[gram >> BUCKET_SHIFT], minlength=len(texts))
+                count += np.bincount(owner, minlength=len(texts))
             tables.append(figures(texts))
-            scores.append(texts.per_text(np.where(whole, ratios[bucket], 0)) / np.maximum(texts.per_text(whole), 1))
+            scores.append(total / np.maximum(count, 1))
         table, score = np.concatenate(tables, axis=1), np.concatenate(scores)
         failed = base_failed(table[0], table[4])
         passed = ~failed & (score >= least_ratio)

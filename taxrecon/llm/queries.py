@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from taxrecon.llm import (
     decontaminate,
+    mixing,
     near_duplicates,
     packing,
+    periodic_runs,
+    prefix_trie,
     quality_neighbours,
     quality_rules,
     sharding,
@@ -25,11 +28,15 @@ from taxrecon.llm import (
     warc,
 )
 from taxrecon.llm.frames import written
+from taxrecon.operators.ordering import running_total
 
 TOKEN_LIMIT = 512
 SCORE_LIMIT = 0.7
 SHARDS = 8
 
+#: Weights of the sources in the order of their names, repeated as often as needed.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 #: Host, path and verdict of the URL rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -115,3 +122,33 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from WARC archives written from the table."""
     return warc.read_warcs(warc.write_warcs(table(spark, folder, "pages")), with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def conversation_beginnings(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, and what caching it would save."""
+    return prefix_trie.shared_beginnings(turns, ids)
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the longest, and digests of all and of the text without them."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"), keep=["doc_id"])
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(F.sign(b["length"] - a["length"]), F.lit(0)), F.nullif(F.sign(a["start"] - b["start"]), F.lit(0)),
+        F.sign(a["period"] - b["period"])).cast("int")), 1)
+    lines = F.array_join(F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])), "\n")
+    found = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.when(F.size("runs") > 0, longest).alias("longest"),
+                         F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("").alias("lines"), "collapsed")
+    return found.select("doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+                        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).cast("bigint").alias("exponent_milli"),
+                        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mixture of all sources takes of each document."""
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("size"))
+    names = running_total(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
+    weight = F.element_at(F.array(*[F.lit(one) for one in SOURCE_WEIGHTS]), (F.col("number") % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    rows, mixture = mixing.mix(docs, names.select("source", weight.alias("weight")))
+    taken = mixture.groupBy("row").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+    return rows.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
