@@ -10,8 +10,8 @@ from taxrecon.functions.text import col, strip_ws
 FOREIGN_ROUTE = "EX/EX"
 
 
-def home_route(c, home: str) -> Column:
-    """Trimmed route; null, empty or foreign ('EX' in any case) routes become the home route."""
+def home_route(c, home: str | Column) -> Column:
+    """Trimmed route; null, empty or foreign ('EX' in any case) routes become the home route (a text or a column)."""
     r = strip_ws(col(c))
     foreign = r.isNull() | (r == F.lit("")) | F.upper(r).contains("EX")
     return F.when(foreign, F.lit(home)).otherwise(r)

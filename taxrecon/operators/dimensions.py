@@ -185,7 +185,7 @@ def latest_per_pair(incoming: DataFrame, order: str = "change_id") -> DataFrame:
     return _pick(incoming, order, F.max_by)
 
 
-def _with_change_id(existing: DataFrame) -> DataFrame:
+def with_change_id(existing: DataFrame) -> DataFrame:
     if "change_id" in existing.columns:
         return existing.select(*RATE_COLUMNS, "change_id")
     return existing.select(*RATE_COLUMNS, F.lit(None).cast("long").alias("change_id"))
@@ -194,7 +194,7 @@ def _with_change_id(existing: DataFrame) -> DataFrame:
 def insert_if_absent(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Existing rows win; a pair the existing rows lack gets its first incoming row."""
     first = dedupe_first(incoming.select(*RATE_COLUMNS, "change_id"))
-    current = _with_change_id(existing)
+    current = with_change_id(existing)
     new = first.join(current.select(*PAIR), PAIR, "left_anti")
     return current.unionByName(new.select(*RATE_COLUMNS, "change_id"))
 
@@ -202,7 +202,7 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """The latest incoming row of a pair replaces the existing row, nulls included."""
     latest = latest_per_pair(incoming.select(*RATE_COLUMNS, "change_id"))
-    current = _with_change_id(existing)
+    current = with_change_id(existing)
     kept = current.join(latest.select(*PAIR), PAIR, "left_anti")
     return kept.unionByName(latest.select(*RATE_COLUMNS, "change_id"))
 

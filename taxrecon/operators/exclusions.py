@@ -54,6 +54,12 @@ def assert_unique(df: DataFrame, keys, what: str) -> None:
         raise ValueError(f"{what} repeats {keys}: {shown}")
 
 
+def with_regime_credit(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS) -> DataFrame:
+    """Add the company-period ``regime`` and the ``pis_cofins_credit`` to DIFAL assessment rows."""
+    joined = difal.join(contributions.select(*keys, "regime"), keys, "left")
+    return joined.withColumn("pis_cofins_credit", pis_cofins_credit())
+
+
 def difal_detail(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS,
                  check_unique: bool = False) -> DataFrame:
     """DIFAL assessment rows with the company-period regime and the resulting credit.
@@ -63,12 +69,9 @@ def difal_detail(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS,
     """
     if check_unique:
         assert_unique(contributions, keys, "contributions")
-    regimes = contributions.select(*keys, "regime")
-    joined = difal.join(regimes, keys, "left")
-    return joined.select(
+    return with_regime_credit(difal, contributions, keys).select(
         "cnpj", iso_text("period").alias("period_text"), "uf", "difal_paid", "regime",
-        pis_cofins_credit().alias("pis_cofins_credit"), "source_file", "source_row",
-        "period")
+        "pis_cofins_credit", "source_file", "source_row", "period")
 
 
 def difal_yearly(detail: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxrecon.functions import routes
 from taxrecon.functions.dates import period_date, period_year
 from taxrecon.functions.text import ascii_int
+from taxrecon.schemas import TABLES
 
 # Declared row rules: (rule name, flag column).
 RULES = [("route_format", "route_ok"), ("cst_format", "cst_ok"), ("rate_range", "rate_ok"),
@@ -121,15 +122,23 @@ def invalid_route_examples(split: DataFrame, examples: int = 5) -> DataFrame:
                          F.lit(n).cast("long").alias("invalid_rows"))
 
 
-def date_range(items: DataFrame, column: str, start, end) -> tuple[DataFrame, dict]:
-    """Rows whose ``column`` lies in [start, end] and the kept/total/percent statistics.
+INGEST_PARTITIONS = ["quarantined", "year"]
 
-    A reversed range is an error.  The statistics come from one aggregate.
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of a typed ingest, batch or streaming, whichever of its partitions exist."""
+    fields = with_rule_flags(spark.createDataFrame([], TABLES["fiscal_items"])).withColumn("failed_rules", failed_rules()).schema
+    return spark.read.schema(fields).parquet(f"{out_dir}/items").select(*fields.names)
+
+
+def date_range(items: DataFrame, column: str, start, end) -> tuple[DataFrame, Observation]:
+    """Rows whose ``column`` lies in [start, end], and their number as ``kept`` of ``total``.
+
+    The numbers are observed as the rows are read for the first time; before that,
+    asking for them waits.  A reversed range is an error.
     """
     if start > end:
         raise ValueError(f"reversed date range: {start} > {end}")
     inside = F.col(column).between(F.lit(start), F.lit(end))
-    stats = items.agg(F.count(F.lit(1)).alias("total"), F.count_if(inside).alias("kept")).first()
-    total, kept = stats["total"], stats["kept"]
-    percent = round(kept / total * 100, 2) if total else 0.0
-    return items.filter(inside), {"kept": kept, "total": total, "percent": percent}
+    seen = Observation()
+    return items.observe(seen, F.count(F.lit(1)).alias("total"), F.count_if(inside).alias("kept")).filter(inside), seen

@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from taxrecon.functions import codes, routes
 from taxrecon.functions.dates import iso_text, period_date, period_year
 from taxrecon.functions.text import ascii_int
-from taxrecon.schemas import require_feature
+from taxrecon.operators.ordering import running_total
+from taxrecon.schemas import require_columns
 
 CENT = Decimal("0.01")
 PIVOT_SCHEMA = StructType([StructField("row_label", StringType()),
@@ -33,6 +34,12 @@ DETAIL_COLUMNS = ["cnpj", "source_file", "source_row", "period", "period_date",
                   "icms_difference"]
 
 
+#: Columns of the item sheet that each analysis can't do without.
+EXPORT_NEEDS = ("cfop", "period", "stated_rate")
+FALLBACK_NEEDS = ("route", "stated_rate", "cfop")
+DETAIL_NEEDS = ("cnpj", "source_file", "source_row", "period", "cfop", "cst", "route", "operation_value", "stated_rate", "icms_value")
+
+
 def money(c):
     return c.cast("decimal(18,2)")
 
@@ -95,7 +102,7 @@ def icms_difference(value="operation_value", rate_col="effective_rate", icms="ic
 
 
 def subsidy_detail(items: DataFrame, rates: DataFrame, through_year: int = 2024,
-                   home_route: str = "PR/PR", broadcast_rates: bool = True,
+                   home_route: str | Column = "PR/PR", broadcast_rates: bool = True,
                    keep: tuple[str, ...] = ("participant_code",),
                    pad_cst: bool = False) -> DataFrame:
     """Per outbound item up to ``through_year``: effective rate and ICMS difference.
@@ -107,7 +114,7 @@ def subsidy_detail(items: DataFrame, rates: DataFrame, through_year: int = 2024,
     (a tolerant projection: absent ones are skipped).  With ``pad_cst`` a
     two-digit CST is read as having lost its leading origin zero.
     """
-    require_feature(items, "subsidy", "icms_calculation", "route_split")
+    require_columns(items, DETAIL_NEEDS, "the item sheet")
     cfop, year = ascii_int("cfop"), period_year("period")
     treatment = codes.cst_treatment(codes.padded_cst("cst") if pad_cst else F.col("cst"))
     route = routes.home_route("route", home_route)
@@ -165,18 +172,22 @@ def pivot_report(detail: DataFrame) -> DataFrame:
         F.lit(TOTAL_ROW).alias("row_label"), *value_cols)
     rows = (wide.withColumn("_is_total", F.lit(False))
             .unionByName(grand.withColumn("_is_total", F.lit(True))))
-    # One row per treatment label plus the total row: a small table, ranked in one task.
-    order = Window.orderBy(F.col("_is_total"), F.col(TOTAL_COLUMN).desc(),
-                           F.col("row_label").asc_nulls_last())
-    rows = rows.withColumn("row_order", F.row_number().over(order)).drop("_is_total")
+    rows = running_total(rows, ["_is_total", F.col(TOTAL_COLUMN).desc(), F.col("row_label").asc_nulls_last()], "row_order")
+    rows = rows.withColumn("row_order", F.col("row_order") + 1).drop("_is_total")
     long = rows.unpivot(["row_label", "row_order"], value_cols, "column_label", "amount")
     return long.select("row_label", "column_label", money(F.col("amount")).alias("amount"),
                        F.col("row_order").cast("long").alias("row_order"))
 
 
 def preview(detail: DataFrame, limit: int = 50_000) -> DataFrame:
-    """The first ``limit`` detail rows in upload order (file, then row)."""
-    return detail.orderBy("source_file", "source_row").limit(limit)
+    """The first ``limit`` detail rows in upload order (file, then row).
+
+    The rows of each file are counted first: only files that begin within the limit
+    are sorted, however many there are.
+    """
+    files = running_total(detail.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows")), ["source_file"], "_before", "_rows")
+    first = detail.join(files.filter(F.col("_before") < limit).select("source_file"), "source_file", "left_semi")
+    return first.orderBy("source_file", "source_row").limit(limit)
 
 
 def by_company_year(detail: DataFrame) -> DataFrame:
@@ -201,6 +212,25 @@ def silent_zero_differences(detail: DataFrame) -> DataFrame:
                  money(F.coalesce(F.sum("operation_value"), F.lit(0))).alias("operation_value_total")))
 
 
+def outdated_rates(items: DataFrame, rates: DataFrame) -> DataFrame:
+    """In-state sales stated at a state's old rate after it changed, or at the new one before.
+
+    ``rates`` has one row per state (``uf``, ``old_rate``, ``new_rate``,
+    ``effective_date``, the first day of the new rate).  ``icms_short`` is the ICMS that
+    the late rows leave out.
+    """
+    require_columns(items, ("cnpj", "cfop", "route", "period", "stated_rate", "operation_value"), "the item sheet")
+    sold = outbound(items).select(
+        "cnpj", routes.clean_field("route", 0).alias("uf"), routes.clean_field("route", 1).alias("_to"),
+        period_date("period").alias("_on"), "stated_rate", "operation_value").filter("uf = _to")
+    late = (F.col("_on") >= F.col("effective_date")) & (F.col("stated_rate") == F.col("old_rate"))
+    early = (F.col("_on") < F.col("effective_date")) & (F.col("stated_rate") == F.col("new_rate"))
+    short = F.round(F.col("operation_value") * (F.col("new_rate") - F.col("old_rate")) * F.lit(CENT), 2)
+    return (sold.join(rates.filter("new_rate <> old_rate"), "uf").filter(late | early)
+            .groupBy("cnpj", "uf").agg(F.count_if(late).alias("late_rows"), F.count_if(early).alias("early_rows"),
+                                       money(F.coalesce(F.sum(F.when(late, short)), F.lit(0))).alias("icms_short")))
+
+
 def unparseable_periods(detail: DataFrame) -> DataFrame:
     """Per company, detail rows whose period is not a real date."""
     bad = detail.filter(F.col("period_date").isNull())
@@ -233,6 +263,7 @@ def dated_export_rate(items: DataFrame, old_rate, new_rate, cutover: dt.date | N
     the cut-over day (or always, without a cut-over); every other row gets
     the new rate.
     """
+    require_columns(items, EXPORT_NEEDS, "the item sheet")
     cfop = ascii_int("cfop")
     rows = items.filter(cfop >= 5000).withColumns(
         {"cfop": cfop, "period_date": period_date("period")})
@@ -245,6 +276,7 @@ def dated_export_rate(items: DataFrame, old_rate, new_rate, cutover: dt.date | N
 def zero_rate_fallbacks(items: DataFrame, rates: DataFrame, foreign_rate=Decimal("18"),
                         export_rate=Decimal("18")) -> DataFrame:
     """Undated fallbacks: foreign-route rate, matrix rate for zero rates, flat export rate."""
+    require_columns(items, FALLBACK_NEEDS, "the item sheet")
     rows = items.withColumns({"uf_origin": routes.clean_field("route", 0),
                               "uf_destination": routes.clean_field("route", 1)})
     rows = rate_lookup(rows, rates)
@@ -282,6 +314,7 @@ def legacy_by_company_year(rows: DataFrame, detail: DataFrame) -> DataFrame:
 def flat_rate_variant(items: DataFrame, rates: DataFrame) -> DataFrame:
     """Outbound items with blank routes as EX/EX, matrix rates for zero rates,
     exports at 18% and the subsidy rounded once."""
+    require_columns(items, DETAIL_NEEDS, "the item sheet")
     rows = outbound(items).withColumn("route", routes.blank_fill("route"))
     rows = single_rounding_subsidy(zero_rate_fallbacks(rows, rates))
     return rows.select("cnpj", "source_file", "source_row", "period", "cfop", "route",
@@ -299,6 +332,7 @@ def legacy_subsidy(items: DataFrame, rates: DataFrame, cfop_codes: DataFrame, ol
     database rate matrix, the CFOP description and the treatment name and
     description are attached; the chosen state's dated export rate applies.
     """
+    require_columns(items, DETAIL_NEEDS, "the item sheet")
     cfop = ascii_int("cfop")
     rows = (items.filter(cfop >= 5000)
             .withColumns({"cfop_code": cfop, "period_text": iso_text(period_date("period"))})

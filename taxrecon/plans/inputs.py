@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from taxrecon.functions.text import ACCENTED, PLAIN
+from taxrecon.functions.text import ACCENTED, PLAIN, plain_decimal
 from taxrecon.operators import cleaning
 from taxrecon.operators import ledger as lg
 from taxrecon.operators.dimensions import literal_rows
@@ -174,7 +175,7 @@ def ledger_credit_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = _t(spark, tables_dir, "ledger")
     protect = ["cnpj", "account", "narrative", "dc", "closing_balance", "entry_date",
                "source_file", "source_row"]
-    ledger, dropped = cleaning.drop_all_null_columns(ledger, protect=protect)
+    ledger, dropped = cleaning.drop_all_null_columns(cleaning.drop_metadata_rows(ledger), protect=protect)
     rows = lg.credit_candidates(ledger, _t(spark, tables_dir, "chart_of_accounts"))
     rows = rows.select(*CANDIDATE_COLUMNS)
     out = run_dir(spark, "ledger_credit_candidates")
@@ -187,7 +188,7 @@ def fiscal_inputs_positive_pis(spark: SparkSession, tables_dir: str) -> DataFram
     """Cleaned fiscal input lines with a positive PIS rate, written and read back."""
     fiscal = _t(spark, tables_dir, "fiscal_inputs")
     protect = ["cnpj", "period", "pis_rate", "source_file", "source_row"]
-    fiscal, dropped = cleaning.drop_all_null_columns(fiscal, protect=protect)
+    fiscal, dropped = cleaning.drop_all_null_columns(cleaning.drop_metadata_rows(fiscal), protect=protect)
     rows = lg.positive_pis_inputs(fiscal)
     rows = rows.select(*[c for c in FISCAL_INPUT_COLUMNS if c in rows.columns])
     out = run_dir(spark, "fiscal_inputs_clean")
@@ -233,22 +234,46 @@ GROUP BY cnpj, account
 """
 
 
+def sheet_figures(sheet: DataFrame, has_metadata: bool = True, numbers: dict | None = None) -> dict:
+    """Rows, metadata rows and the columns without a value in any other row, from one scan.
+
+    ``numbers`` names text columns that count as filled only where they hold a number,
+    with the function that reads it.
+    """
+    metadata = cleaning.metadata_flag(sheet) if has_metadata else F.lit(False)
+    value = lambda name: (numbers or {}).get(name, F.col)(name)
+    figures = sheet.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(metadata).alias("_metadata"),
+                        *[F.count(F.when(~metadata, value(name))).alias(name) for name in sheet.columns]).first()
+    left = figures["_rows"] - figures["_metadata"]
+    return {"input_rows": figures["_rows"], "metadata_rows": figures["_metadata"],
+            "dropped": sorted(name for name in sheet.columns if left and not figures[name])}
+
+
 def credit_screening_report(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
     """The inputs analysis: cleaned chart, cleaned fiscal lines and the candidate ledger,
-    each written to its own table, with the names of the all-null columns dropped."""
-    chart, chart_dropped = clean_chart(_t(spark, tables_dir, "chart_of_accounts"))
-    ledger, ledger_dropped = cleaning.drop_all_null_columns(
-        _t(spark, tables_dir, "ledger"),
-        protect=["cnpj", "account", "narrative", "dc", "closing_balance", "source_file",
-                 "source_row"])
-    fiscal, fiscal_dropped = cleaning.drop_all_null_columns(
-        _t(spark, tables_dir, "fiscal_inputs"),
-        protect=["cnpj", "pis_rate", "source_file", "source_row"])
-    found = lg.credit_candidates(ledger, _t(spark, tables_dir, "chart_of_accounts"))
-    return {
-        "chart": sinks.write_table(chart, f"{out_dir}/chart"),
-        "fiscal": sinks.write_table(lg.positive_pis_inputs(fiscal), f"{out_dir}/fiscal"),
-        "candidates": sinks.write_table(found, f"{out_dir}/candidates"),
-        "dropped_columns": {"chart_of_accounts": chart_dropped, "ledger": ledger_dropped,
-                            "fiscal_inputs": fiscal_dropped},
-    }
+    each written to its own table without the columns that hold no value.
+
+    Metadata rows go before columns are judged.  A column that goes is null in every
+    row, so it counts as null where a later step reads it.  Returns the paths, the
+    dropped columns and the figures of each sheet.
+    """
+    sheets = {name: _t(spark, tables_dir, name) for name in ("chart_of_accounts", "fiscal_inputs", "ledger")}
+    figures = {"chart_of_accounts": sheet_figures(sheets["chart_of_accounts"], has_metadata=False),
+               "fiscal_inputs": sheet_figures(sheets["fiscal_inputs"]),
+               "ledger": sheet_figures(sheets["ledger"], numbers={"closing_balance": plain_decimal})}
+    cleaned = {"chart_of_accounts": cleaning.fold_text_columns(sheets["chart_of_accounts"]),
+               "fiscal_inputs": lg.positive_pis_inputs(sheets["fiscal_inputs"]),
+               "ledger": lg.credit_candidates(sheets["ledger"], sheets["chart_of_accounts"])}
+    names = {"chart_of_accounts": "chart", "fiscal_inputs": "fiscal", "ledger": "candidates"}
+    paths = {names[table]: sinks.write_table(rows.drop(*figures[table]["dropped"]), f"{out_dir}/{names[table]}") for table, rows in cleaned.items()}
+    for table, found in figures.items():
+        found["written_rows"] = spark.read.parquet(paths[names[table]]).count()
+    return paths | {"dropped_columns": {table: found["dropped"] for table, found in figures.items()}, "figures": figures}
+
+
+def pis_cofins_inputs_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole inputs analysis and tell what each written table lost."""
+    figures = credit_screening_report(spark, tables_dir, out_dir or run_dir(spark, "pis-cofins-inputs"))["figures"]
+    schema = StructType.fromDDL("table_name string, input_rows bigint, metadata_rows bigint, written_rows bigint, dropped_columns string")
+    return literal_rows(spark, [(table, found["input_rows"], found["metadata_rows"], found["written_rows"], ",".join(found["dropped"]))
+                                for table, found in figures.items()], schema)

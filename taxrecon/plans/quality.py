@@ -4,10 +4,8 @@ late rows, routes, required columns, the upload manifest and table counts."""
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +23,6 @@ from taxrecon.session import run_dir
 from taxrecon.sources import manifest, sinks
 from taxrecon.sources.tables import read_table, table_path
 
-LOG = logging.getLogger("taxrecon")
-
 FLAG_COLUMNS = ["cnpj", "source_file", "source_row", "period_date", "year", "cfop_code",
                 "route_ok", "cst_ok", "rate_ok", "amounts_ok", "quarantined"]
 
@@ -37,34 +33,28 @@ def _items(spark, tables_dir):
 
 # ---------------------------------------------------------------- typed ingest
 
-def typed_ingest(items: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write passing rows as a typed table partitioned by year, and failing rows with
-    the names of their failed rules to a quarantine table.  Each run overwrites both
-    tables whole, so a rerun after a stop leaves the same tables.
+def typed_ingest(items: DataFrame, out_dir: str) -> str:
+    """Write every row once, typed and with the names of the rules it fails.
 
-    The flagged rows are persisted (memory, spilling to disk) for the two writes,
-    so the sheets are scanned and parsed once.
+    The folder is partitioned by ``quarantined`` and ``year``: its two halves are the
+    typed table and the quarantine table (:func:`typed_items`), and the sheets are
+    scanned and parsed in one pass.  Each run overwrites the folder whole, so a rerun
+    after a stop leaves the same tables.
     """
-    flagged = quality.with_rule_flags(items).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = flagged.filter(~F.col("quarantined"))
-        quarantined = flagged.filter(F.col("quarantined")).withColumn("failed_rules",
-                                                                      quality.failed_rules())
-        return {
-            "typed": sinks.write_table(typed, f"{out_dir}/typed", partition_by=["year"]),
-            "quarantine": sinks.write_table(quarantined, f"{out_dir}/quarantine"),
-        }
-    finally:
-        flagged.unpersist()
+    rows = quality.with_rule_flags(items).withColumn("failed_rules", quality.failed_rules())
+    return sinks.write_table(rows, f"{out_dir}/items", partition_by=quality.INGEST_PARTITIONS)
+
+
+def typed_items(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
+    """The typed table of an ingest, or its quarantine table; only their own files are read."""
+    return quality.read_ingested(spark, out_dir).filter(F.col("quarantined") == quarantined)
 
 
 def fiscal_items_typed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, validated items: the typed and the quarantine tables read back together."""
-    items = _items(spark, tables_dir)
-    paths = typed_ingest(items, run_dir(spark, "fiscal_items_typed"))
-    shape = quality.with_rule_flags(items).select(*FLAG_COLUMNS)
-    return (sinks.read_back(spark, paths["typed"], shape)
-            .unionByName(sinks.read_back(spark, paths["quarantine"], shape)))
+    out = run_dir(spark, "fiscal_items_typed")
+    typed_ingest(_items(spark, tables_dir), out)
+    return quality.read_ingested(spark, out).select(*FLAG_COLUMNS)
 
 
 _FLAGS_CTE = f"""flags AS (
@@ -213,11 +203,23 @@ HAVING COUNT(DISTINCT (source_file, source_row)) > 1
 def document_date_range_filter(spark: SparkSession, tables_dir: str,
                                start: dt.date = dt.date(2024, 1, 1),
                                end: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    """Items with a document date in [start, end]; kept, total and percent are logged."""
-    kept, stats = quality.date_range(_items(spark, tables_dir), "document_date", start, end)
-    LOG.info("document date %s..%s: kept %d of %d rows (%.2f%%)", start, end, stats["kept"],
-             stats["total"], stats["percent"])
-    return kept.select("source_file", "source_row", "document_date")
+    """Items with a document date in [start, end], as written by :func:`date_range_report`."""
+    out = run_dir(spark, "document_date_range")
+    date_range_report(_items(spark, tables_dir).select("source_file", "source_row", "document_date"), start, end, out)
+    return spark.read.parquet(f"{out}/items")
+
+
+def date_range_report(items: DataFrame, start: dt.date, end: dt.date, out_dir: str) -> dict[str, str]:
+    """Write the items in the range and, beside them, how many of how many these are.
+
+    The figures are observed while the items are written, so the sheets are read once.
+    """
+    kept, seen = quality.date_range(items, "document_date", start, end)
+    paths = {"items": sinks.write_table(kept, f"{out_dir}/items")}
+    figures = dimensions.literal_rows(items.sparkSession, [(start, end, seen.get["kept"], seen.get["total"])],
+                                      StructType.fromDDL("first_day date, last_day date, kept_rows bigint, total_rows bigint"))
+    percent = F.when(F.col("total_rows") > 0, F.round(F.col("kept_rows") / F.col("total_rows") * 100, 2)).otherwise(0.0)
+    return paths | {"statistics": sinks.write_table(figures.withColumn("percent_kept", percent), f"{out_dir}/statistics")}
 
 
 DOCUMENT_DATE_RANGE_FILTER_SQL = """

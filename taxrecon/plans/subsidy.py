@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxrecon.functions import formats
 from taxrecon.functions.dates import period_year
 from taxrecon.functions.text import ascii_int as ascii_int_col
-from taxrecon.operators import approx, dimensions
+from taxrecon.operators import approx, dimensions, quality
 from taxrecon.operators import subsidy as sub
 from taxrecon.operators.topk import top_k
 from taxrecon.plans.sql_parts import (
@@ -509,15 +509,40 @@ def detail_from_ingest(spark: SparkSession, ingest_dir: str, through_year: int =
                        home_route: str = HOME_ROUTE) -> DataFrame:
     """The subsidy detail over the output of the typed ingest (typed and quarantine tables).
 
-    The typed table is partitioned by year and carries the integer CFOP, so the
-    year cut-off prunes whole partitions and the CFOP test reaches the Parquet
-    reader as a pushed filter; only the (usually small) quarantine table is
-    read whole.  The rows and figures are those of :func:`detail` on the sheets.
+    Both tables are partitioned by year and carry the integer CFOP, so the year
+    cut-off prunes whole partitions and the CFOP test reaches the Parquet reader
+    as a pushed filter.  The rows and figures are those of :func:`detail` on the sheets.
     """
     from taxrecon.schemas import FISCAL_ITEMS
     keep = [f.name for f in FISCAL_ITEMS.fields]
     wanted = (F.col("year") <= through_year) & (F.col("cfop_code") >= 5000)
-    typed = spark.read.parquet(f"{ingest_dir}/typed").filter(wanted).select(*keep)
-    quarantine = spark.read.parquet(f"{ingest_dir}/quarantine").filter(wanted).select(*keep)
-    return sub.subsidy_detail(typed.unionByName(quarantine), dimensions.icms_rate_matrix(spark),
+    rows = quality.read_ingested(spark, ingest_dir).filter(wanted).select(*keep)
+    return sub.subsidy_detail(rows, dimensions.icms_rate_matrix(spark),
                               through_year=through_year, home_route=home_route)
+
+
+def outdated_state_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that invoiced in-state sales at a state's old ICMS rate after it changed, or at the new one too early."""
+    return sub.outdated_rates(items(spark, tables_dir), dimensions.state_rates(spark))
+
+
+def _changed_rates() -> str:
+    return ", ".join(f"('{uf}', {old}, {new}, DATE '{day}')" for uf, old, new, day in dimensions.state_rate_rows() if day)
+
+
+OUTDATED_STATE_RATES_SQL = f"""
+WITH rates(uf, old_rate, new_rate, day) AS (VALUES {_changed_rates()}),
+sold AS (
+  SELECT cnpj, {strip("string_split(route, '/')[1]")} AS uf, {strip("string_split(route, '/')[2]")} AS uf_to,
+         {period_date('period')} AS sold_on, stated_rate, operation_value
+  FROM fiscal_items WHERE {ascii_int('cfop')} >= 5000
+),
+marked AS (
+  SELECT s.cnpj, s.uf, sold_on >= day AND stated_rate = old_rate AS late, sold_on < day AND stated_rate = new_rate AS early,
+         ROUND(operation_value * (new_rate - old_rate) * 0.01, 2) AS short
+  FROM sold s JOIN rates r ON r.uf = s.uf AND r.uf = s.uf_to
+)
+SELECT cnpj, uf, COUNT(*) FILTER (late) AS late_rows, COUNT(*) FILTER (early) AS early_rows,
+       CAST(COALESCE(SUM(short) FILTER (late), 0) AS DECIMAL(18,2)) AS icms_short
+FROM marked WHERE late OR early GROUP BY cnpj, uf
+"""

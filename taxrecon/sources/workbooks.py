@@ -4,8 +4,7 @@ A workbook is a zip of XML parts and cannot be split, so the unit of
 parallelism is the file: the ``binaryFile`` source hands each task whole
 files, and a vectorised ``mapInArrow`` function unzips each one with the
 standard library, reads the first sheet (first row as header) and streams
-its cells out in Arrow batches.  Files above the manifest's size cap never
-reach this step, which bounds the memory of one task.
+its cells out in Arrow batches.
 
 The result keeps every cell as text, keyed by the snake_case column name its
 header maps to, next to the file path and the 1-based data-row ordinal; the
@@ -151,13 +150,16 @@ def _row_elements(sheet):
         yield from ElementTree.fromstring(opening + tail + closing)
 
 
-def sheet_rows(content: bytes):
+def sheet_rows(content, name=None):
     """Yield (data-row ordinal, {column: text}) for the first sheet of one workbook.
 
-    The first row is the header; rows without any cell value carry no data and
-    are skipped; a data row's ordinal is its sheet row number minus the header's.
+    ``content`` is the workbook's bytes or an open file.  The first row is the
+    header; rows without any cell value carry no data and are skipped; a data row's
+    ordinal is its sheet row number minus the header's.  Columns are named by
+    ``column_name``; with another function ``name`` the header comes too, as row 0
+    without values, and the repeats of a header are told apart by their number.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
+    with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as book:
         shared = _shared_strings(book)
         header: dict[int, str] | None = None
         header_row = 0
@@ -174,12 +176,25 @@ def sheet_rows(content: bytes):
                     continue
                 number = int(row.get("r"))
                 if header is None:
-                    header = {i: column_name(v) for i, v in values.items() if v}
+                    header = {i: (name or column_name)(v) for i, v in values.items() if v}
                     header_row = number
+                    if name:
+                        header = _told_apart(header)
+                        yield 0, dict.fromkeys(header.values())
                     continue
                 yield number - header_row, {header[i]: v for i, v in values.items() if i in header}
 
 
+def _told_apart(header: dict[int, str]) -> dict[int, str]:
+    """Headers by position, the second of equal ones as ``header (2)`` and so on."""
+    seen: dict[str, int] = {}
+    out = {}
+    for index, text in sorted(header.items()):
+        seen[text] = seen.get(text, 0) + 1
+        out[index] = text if seen[text] == 1 else f"{text} ({seen[text]})"
+    return out
+
+
 def _parse_files(batches):
     """mapInArrow body: binaryFile rows in, one output row per data row out."""
     out_files, out_rows, out_cells = [], [], []
@@ -246,7 +261,7 @@ def read_workbooks(spark: SparkSession, paths: list[str] | str, relative_to: str
                            spread=spark.sparkContext.defaultParallelism)
 
 
-def _typed(value: Column, dtype) -> Column:
+def typed_value(value: Column, dtype) -> Column:
     """Cast sheet text to a declared type.
 
     Date columns take serial day numbers (days since 1899-12-30, as spreadsheets
@@ -276,7 +291,7 @@ def typed_sheet(rows: DataFrame, table: str) -> DataFrame:
         if field.name in ("source_file", "source_row"):
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
-            cols.append(_typed(F.col("cells")[field.name], field.dataType).alias(field.name))
+            cols.append(typed_value(F.col("cells")[field.name], field.dataType).alias(field.name))
     return rows.select(*cols)
 
 

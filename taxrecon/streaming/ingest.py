@@ -3,54 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from taxrecon.operators import quality
-from taxrecon.schemas import TABLES
 from taxrecon.streaming.common import read_arrivals, run, trigger_kwargs
 
 
 def start_typed_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
-                       processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the two sinks of the ingest: typed rows by year, and quarantined rows.
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Append arriving rows to the typed and the quarantine table, the two halves of one folder.
 
-    Both read the same arrivals with the explicit item schema; each is a file
-    sink with its own checkpoint, so each commits every file exactly once.
-    No watermark is set: a late period is an ordinary row, never dropped.
+    One stream parses each file once; the file sink commits it exactly once.  No
+    watermark is set: a late period is an ordinary row, never dropped.
     """
-    flagged = quality.with_rule_flags(read_arrivals(spark, landing_dir, "fiscal_items",
-                                                    max_files_per_trigger))
-    trigger = trigger_kwargs(available_now, processing_time)
-    typed = (flagged.filter(~F.col("quarantined")).writeStream.format("parquet")
-             .option("path", f"{out_dir}/typed")
-             .option("checkpointLocation", f"{checkpoint_dir}/typed")
-             .partitionBy("year").outputMode("append").trigger(**trigger).start())
-    quarantine = (flagged.filter(F.col("quarantined"))
-                  .withColumn("failed_rules", quality.failed_rules())
-                  .writeStream.format("parquet")
-                  .option("path", f"{out_dir}/quarantine")
-                  .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-                  .outputMode("append").trigger(**trigger).start())
-    return [typed, quarantine]
+    flagged = quality.with_rule_flags(read_arrivals(spark, landing_dir, "fiscal_items", max_files_per_trigger))
+    return (flagged.withColumn("failed_rules", quality.failed_rules()).writeStream.format("parquet")
+            .option("path", f"{out_dir}/items").option("checkpointLocation", checkpoint_dir)
+            .partitionBy(*quality.INGEST_PARTITIONS).outputMode("append")
+            .trigger(**trigger_kwargs(available_now, processing_time)).start())
 
 
 def ingest_available(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived so far, then stop."""
-    for query in start_typed_ingest(spark, landing_dir, out_dir, checkpoint_dir,
-                                    max_files_per_trigger):
-        run(query)
+    run(start_typed_ingest(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The committed rows of both tables, with the rule flags; either may have none."""
-    columns = ["cnpj", "source_file", "source_row", "period_date", "year", "cfop_code",
-               "route_ok", "cst_ok", "rate_ok", "amounts_ok", "quarantined"]
-    items = spark.createDataFrame([], StructType(TABLES["fiscal_items"]))
-    schema = quality.with_rule_flags(items).select(*columns).schema
-    typed, quarantine = (spark.read.schema(schema).parquet(f"{out_dir}/{table}") for table in ("typed", "quarantine"))
-    return (typed.select(*columns).withColumn("year", F.col("year").cast("long"))
-            .unionByName(quarantine.select(*columns)))
+    """The committed rows of both tables, with the rule flags."""
+    return quality.read_ingested(spark, out_dir).select(
+        "cnpj", "source_file", "source_row", "period_date", "year", "cfop_code",
+        "route_ok", "cst_ok", "rate_ok", "amounts_ok", "quarantined")

@@ -81,13 +81,15 @@ def test_csv_export_round_trip(spark):
 def test_typed_ingest_rerun_leaves_same_tables(spark):
     out = tempfile.mkdtemp(prefix="typed-")
     items = read_table(spark, SF, "fiscal_items")
-    first = quality.typed_ingest(items, out)
-    snapshot = sorted(map(str, spark.read.parquet(first["typed"]).collect()))
-    quarantine = spark.read.parquet(first["quarantine"]).count()
     quality.typed_ingest(items, out)
-    assert sorted(map(str, spark.read.parquet(first["typed"]).collect())) == snapshot
-    assert spark.read.parquet(first["quarantine"]).count() == quarantine
-    assert len(snapshot) + quarantine == items.count()
+    snapshot = sorted(map(str, quality.typed_items(spark, out).collect()))
+    failed = quality.typed_items(spark, out, quarantined=True).filter("size(failed_rules) > 0").count()
+    quality.typed_ingest(items, out)
+    assert sorted(map(str, quality.typed_items(spark, out).collect())) == snapshot
+    quarantine = quality.typed_items(spark, out, quarantined=True)
+    assert quarantine.count() == failed
+    assert len(snapshot) + failed == items.count()
+    assert "PartitionFilters: [isnotnull(quarantined" in plan(quarantine)
 
 
 def test_rate_upsert_snapshot_is_stable(spark):
@@ -115,8 +117,16 @@ def test_reversed_date_range_is_an_error(spark):
     items = read_table(spark, SF, "fiscal_items")
     with pytest.raises(ValueError):
         date_range(items, "document_date", dt.date(2024, 6, 30), dt.date(2024, 1, 1))
-    kept, stats = date_range(items.limit(0), "document_date", dt.date(2024, 1, 1), dt.date(2024, 6, 30))
-    assert stats == {"kept": 0, "total": 0, "percent": 0.0}
+
+
+def test_date_range_figures_lie_beside_the_rows(spark):
+    items = read_table(spark, SF, "fiscal_items")
+    for rows in (items, items.limit(0)):
+        paths = quality.date_range_report(rows, dt.date(2024, 1, 1), dt.date(2024, 6, 30), tempfile.mkdtemp(prefix="range-"))
+        kept, total = spark.read.parquet(paths["items"]).count(), rows.count()
+        figures = spark.read.parquet(paths["statistics"]).first()
+        assert (figures.kept_rows, figures.total_rows) == (kept, total)
+        assert figures.percent_kept == (round(kept / total * 100, 2) if total else 0)
 
 
 def test_dimension_joins_keep_row_count(spark):
@@ -173,7 +183,7 @@ def test_detail_from_ingest_prunes_and_matches(spark, tmp_path):
     text = plan(from_ingest)
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     pruned = [line for line in scans if "PartitionFilters: [isnotnull(year" in line]
-    assert scans and pruned and len(pruned) * 2 == len(scans)
+    assert scans and pruned and pruned == scans
     assert all("GreaterThanOrEqual(cfop_code,5000)" in line for line in pruned)
 
 
