@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from taxrecon.session import run_dir
 
 _TEXT = "__text"
+#: What a Python worker remembers from task to task, to be dropped by tasks that have no use for it.
+MEMORIES: list[dict] = []
 LANES = 64
 SLICE_BYTES = 8 << 20
 
@@ -25,15 +28,30 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, rows)
 
 
+def _forget() -> None:
+    """Drop what earlier tasks of this worker remembered."""
+    for memory in MEMORIES:
+        memory.clear()
+
+
+def _free_memory() -> None:
+    """Give freed memory back to the system: an idle worker would hold it while others need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def add_text_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array], list], keep: list[str] | None = None,
-                     text: str = "text", only: str | None = None) -> DataFrame:
+                     text: str = "text", only: str | None = None, remembers: bool = False) -> DataFrame:
     """Add columns computed from whole texts, a few megabytes at a time.
 
     ``compute`` takes the text column of a batch and returns one array for each
     column of ``added`` (a schema string).  ``keep`` names the columns to carry
     along (default: all); one with the name of an added column is replaced.
     ``only`` names a boolean added column: rows where it is false are dropped,
-    and the column with them.
+    and the column with them.  ``remembers`` tells that ``compute`` uses MEMORIES;
+    other tasks drop them.
     """
     fields = T.StructType.fromDDL(added).fields
     names = {field.name for field in fields}
@@ -46,12 +64,16 @@ def add_text_columns(docs: DataFrame, added: str, compute: Callable[[pa.Array],
     source = text if carried else _TEXT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not remembers:
+            _forget()
         for batch in _slices(batches):
             values = {field.name: value if isinstance(value, pa.Array) else pa.array(value, kind)
                       for field, kind, value in zip(fields, types, compute(batch.column(source)), strict=True)}
             rows = pa.RecordBatch.from_arrays([batch.column(name) for name in keep] + [values[field.name] for field in shown],
                                               names=keep + [field.name for field in shown])
             yield rows.filter(values[only]) if only else rows
+            del batch, values, rows
+        _free_memory()
 
     return taken.mapInArrow(run, schema)
 

@@ -110,7 +110,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
         return [out]
 
     added = ["piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    rows = add_text_columns(docs, PIECES, compute, keep, text).withColumn("__piece", F.explode("pieces")).drop("pieces")
+    rows = add_text_columns(docs, PIECES, compute, keep, text, remembers=True).withColumn("__piece", F.explode("pieces")).drop("pieces")
     return rows.select(*[F.col(f"`{name}`") for name in rows.columns if name not in added and name != "__piece"],
                        *[F.col("__piece")[name].alias(name) for name in added])
 

@@ -103,4 +103,4 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, keep: list[str] | No
                 start, size = at + 1, 0
         return [counts]
 
-    return add_text_columns(docs, "n_tokens bigint", compute, keep, text)
+    return add_text_columns(docs, "n_tokens bigint", compute, keep, text, remembers=True)

@@ -6,6 +6,8 @@ import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+from taxrecon.llm.frames import MEMORIES
+
 #: At some 200 bytes an entry, a Python worker needs about 150 MB for them.
 MEMO_ENTRIES = 700_000
 
@@ -27,13 +29,14 @@ def encode(path: str, texts: list[str]) -> list[list[int]]:
 class Memo(dict):
     """What a function gives for each string, worked out once and kept while there is room.
 
-    It lives as long as the Python worker.  Beyond ``entries`` strings it starts
+    It lives until the Python worker turns to other texts' work (see MEMORIES).  Beyond ``entries`` strings it starts
     afresh, so its memory is bounded and its answers never change.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], entries: int = MEMO_ENTRIES):
         super().__init__()
         self.compute, self.entries = compute, entries
+        MEMORIES.append(self)
 
     def learn(self, strings: set[str]) -> None:
         """Make sure that all of the strings are known."""

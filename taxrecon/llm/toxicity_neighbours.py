@@ -1,19 +1,18 @@
 """Toxicity scores by nearest labelled examples under exact TF-IDF cosine.
 
 Terms are word stems (the first five characters of a lower-cased word), in scripts
-without spaces every two neighbouring characters, and all terms of the examples count.  Besides its IDF over the whole corpus a stem is weighed by how
-surely it goes with toxic examples and by how common it is: rare words of a topic
-would drown the abusive ones, and against common words one slip in a long text
-differs from abuse all over it.
-
-A text is compared with all examples: by a matrix product over the commonest stems,
-and by lists of the examples that hold a stem for all others.
+without spaces every two neighbouring characters.  Those count that go with toxic
+examples beyond chance, and the common ones: rare words of a topic would drown the
+abusive ones, and against common words one slip in a long text differs from abuse all
+over it.
+
+The examples lie in a block-max index, which finds the nearest ones of a text without
+comparing it with all.  They vote with weights that fall with the distance, and the
+share of label 1 that such a vote had among the examples themselves is the score.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,12 +26,15 @@ STEM_CHARACTERS = 5
 GRAM_CHARACTERS = 2
 #: First two UTF-8 bytes of scripts without spaces: Thai, Lao and Tibetan, Burmese, Khmer, Chinese and Japanese, rare Chinese signs.
 UNSPACED = ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE2BA, 0xE9BF), (0xF0A0, 0xF0B3))
-#: Chi-squared statistic at which a stem has a quarter of the weight of a sure sign; chance alone seldom gives 10.
-DOUBT = 30
-#: Stems compared by the matrix product; the number changes the speed only.
-MATRIX_STEMS = 512
-QUERIES = 64
-NEIGHBOURS = 5
+#: Chi-squared statistic of a stem with toxic examples from which it counts; chance alone gives as much to a few in ten thousand stems.
+SURE = 16
+#: Share of the examples that hold a common stem.
+COMMON = 0.125
+BLOCK_EXAMPLES = 64
+#: Blocks compared before any is skipped; the number changes the speed only.
+FIRST_BLOCKS = 2
+QUERIES = 256
+NEIGHBOURS = 9
 SHARPNESS = 4
 EXAMPLES = 8192
 
@@ -68,8 +70,8 @@ def term_counts(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     return cell // len(vocabulary), cell % len(vocabulary), count
 
 
-def weigh_vocabulary(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All stems as sorted hashes, and the weight of each: its bond with label 1 plus the share of texts that hold it."""
+def choose_vocabulary(column: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Sorted hashes of the stems that count: those bound to label 1, and those that many texts hold."""
     pairs, done = [], 0
     for texts in blocks(column, LETTERS, lower=True):
         hashes, text = stems(texts)
@@ -83,7 +85,7 @@ def weigh_vocabulary(column: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
     apart = np.maximum(with_one * zeros - with_zero * ones, 0)
     seen = with_one + with_zero
     chi = len(labels) * apart ** 2 / np.maximum(ones * zeros * seen * (len(labels) - seen), 1)
-    return known, (chi / (chi + DOUBT)) ** 2 + seen / len(labels)
+    return known[(chi >= SURE) | (seen >= COMMON * len(labels))]
 
 
 def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -103,85 +105,108 @@ def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.log((seen[-1] + 1) / np.maximum(seen[:-1], 1))
 
 
-def unit_vectors(texts: Texts, vocabulary: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and value of the entries of each text's vector of length 1, ordered by text."""
-    text, term, count = term_counts(texts, vocabulary)
-    value = (1 + np.log(count)) * weights[term]
-    norm = np.sqrt(np.bincount(text, value ** 2, minlength=len(texts)))
-    return text, term, (value / np.maximum(norm[text], 1e-9)).astype(np.float32)
-
-
-@dataclass
-class ExampleIndex:
-    """Vectors of the examples: a matrix for the commonest terms, lists of entries for the others."""
-
-    vocabulary: np.ndarray
-    weights: np.ndarray
-    column: np.ndarray     # of each term in the matrix, or -1
-    matrix: np.ndarray     # term, example
-    first: np.ndarray      # entry of each term, and the number of entries at the end
-    holders: np.ndarray    # example of each entry
-    values: np.ndarray
-    labels: np.ndarray
-    ids: np.ndarray
-
-    @classmethod
-    def build(cls, column: pa.Array, labels: np.ndarray, ids: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray) -> ExampleIndex:
-        parts, done = [], 0
-        for texts in blocks(column, LETTERS, lower=True):
-            text, term, value = unit_vectors(texts, vocabulary, weights)
-            parts.append((text + done, term, value))
-            done += len(texts)
-        holder, term, value = (np.concatenate(some) for some in zip(*parts, strict=True))
-        common = np.argsort(-np.bincount(term, minlength=len(vocabulary)), kind="stable")[:MATRIX_STEMS]
-        place = np.full(len(vocabulary), -1, np.int32)
-        place[common] = np.arange(len(common))
-        inside = place[term] >= 0
-        matrix = np.zeros((len(common), len(labels)), np.float32)
-        matrix[place[term[inside]], holder[inside]] = value[inside]
-        holder, term, value = holder[~inside], term[~inside], value[~inside]
-        order = np.argsort(term, kind="stable")
-        first = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
-        return cls(vocabulary, weights, place, matrix, first, holder[order].astype(np.int32), value[order], labels, ids)
-
-    def cosines(self, text: np.ndarray, term: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
-        """Cosine of each of ``count`` texts with each example."""
-        place, wide = self.column[term], len(self.labels)
-        inside = place >= 0
-        queries = np.zeros((count, len(self.matrix)), np.float32)
-        queries[text[inside], place[inside]] = value[inside]
-        size = self.first[term + 1] - self.first[term]
-        entry = np.arange(size.sum()) + np.repeat(self.first[term] - np.cumsum(size) + size, size)
-        others = np.bincount(np.repeat(text * wide, size) + self.holders[entry], np.repeat(value, size) * self.values[entry], minlength=count * wide)
-        return queries @ self.matrix + others.reshape(count, wide).astype(np.float32)
-
-    def nearest(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines and numbers of the nearest examples of each text (cosine 0: no neighbour)."""
-        text, term, value = unit_vectors(texts, self.vocabulary, self.weights)
-        found, most = [], min(NEIGHBOURS, len(self.labels))
-        for start in range(0, len(texts), QUERIES):
-            part = slice(*np.searchsorted(text, [start, start + QUERIES]))
-            cosine = self.cosines(text[part] - start, term[part], value[part], min(QUERIES, len(texts) - start))
-            top = np.argpartition(-cosine, most - 1, axis=1)[:, :most]
-            found.append((np.take_along_axis(cosine, top, axis=1), top))
-        return np.concatenate([one for one, _ in found]), np.concatenate([one for _, one in found])
+class BlockMaxIndex:
+    """Vectors of the examples by term, in blocks, with each term's greatest value in each block.
+
+    A text's terms times these maxima bound its cosine with every example of a block.
+    The blocks with the highest bounds are compared first; a block whose bound is below
+    the neighbours found so far is skipped, so the nearest neighbours are exact.
+    """
+
+    def __init__(self, column: pa.Array, labels: np.ndarray, ids: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray):
+        self.vocabulary, self.weights = vocabulary, weights
+        vectors = np.concatenate([self.vectors(texts) for texts in blocks(column, LETTERS, lower=True)])
+        # like examples in one block make its maxima tight
+        order = np.lexsort([ids, -vectors.max(axis=1), vectors.argmax(axis=1)])
+        self.labels, self.ids, vectors = labels[order], ids[order], vectors[order]
+        self.rank = np.empty(len(ids), np.int64)
+        self.rank[np.argsort(self.ids, kind="stable")] = np.arange(len(ids))[::-1]
+        self.parts = []
+        for start in range(0, len(ids), BLOCK_EXAMPLES):
+            part = vectors[start:start + BLOCK_EXAMPLES]
+            term = np.flatnonzero(part.any(axis=0))
+            self.parts.append((start, term, np.ascontiguousarray(part[:, term].T)))
+        self.most = np.stack([vectors[start:start + BLOCK_EXAMPLES].max(axis=0) for start, _, _ in self.parts], axis=1)
+        self.votes, self.shares = np.array([0.0, 1.0]), np.array([0.0, 1.0])
+        self._calibrate(vectors)
+
+    def vectors(self, texts: Texts) -> np.ndarray:
+        """The TF-IDF vector of each text, of length 1 (0 without a known stem)."""
+        text, term, count = term_counts(texts, self.vocabulary)
+        out = np.zeros((len(texts), len(self.vocabulary)), np.float32)
+        out[text, term] = (1 + np.log(count)) * self.weights[term]
+        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+    def nearest(self, queries: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and places of the nearest examples, nearest first; of equally near ones that with the smaller id."""
+        count = min(count, len(self.ids))
+        bound = queries @ self.most + 1e-5
+        cosine = np.full((len(queries), len(self.ids)), -1, np.float32)
+
+        def compare(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                start, term, values = self.parts[block]
+                rows = np.flatnonzero(wanted[:, block])
+                cosine[rows, start:start + values.shape[1]] = queries[np.ix_(rows, term)] @ values
+
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argsort(-bound, axis=1, kind="stable")[:, :FIRST_BLOCKS], True, axis=1)
+        compare(first)
+        reached = np.partition(cosine, -count, axis=1)[:, -count]
+        compare((bound >= reached[:, None]) & ~first)
+        # whole numbers that order by cosine, to six digits, then by id
+        key = np.rint(cosine * 1e6).astype(np.int64) * len(self.ids) + self.rank
+        top = np.argpartition(-key, count - 1, axis=1)[:, :count]
+        top = np.take_along_axis(top, np.argsort(-np.take_along_axis(key, top, axis=1), axis=1), axis=1)
+        return np.maximum(np.take_along_axis(cosine, top, axis=1), 0), top
+
+    def _calibrate(self, vectors: np.ndarray) -> None:
+        """Learn which share of examples with a vote has label 1, each voted on by the others."""
+        votes = []
+        for start in range(0, len(vectors), QUERIES):
+            cosine, example = self.nearest(vectors[start:start + QUERIES], NEIGHBOURS + 1)
+            own = example == np.arange(start, start + len(example))[:, None]
+            own[~own.any(axis=1), -1] = True
+            others = lambda values: values[~own].reshape(len(own), -1)
+            votes.append(self._vote(others(cosine), others(example)))
+        known, share = vectors.any(axis=1), self.labels.mean()
+        self.unknown = (self.labels[~known].sum() + share) / ((~known).sum() + 1)
+        order = np.flatnonzero(known)[np.argsort(np.concatenate(votes)[known], kind="stable")]
+        votes = np.concatenate(votes)
+        groups: list[list[float]] = []
+        for vote_, label in zip(votes[order], self.labels[order], strict=True):
+            groups.append([float(vote_), float(label), 1.0])
+            while len(groups) > 1 and groups[-2][1] * groups[-1][2] >= groups[-1][1] * groups[-2][2]:
+                last = groups.pop()
+                groups[-1] = [one + other for one, other in zip(groups[-1], last, strict=True)]
+        total, ones, size = np.array(groups).T
+        self.votes, self.shares = total / size, (ones + share) / (size + 1)
+
+    def _vote(self, cosine: np.ndarray, example: np.ndarray) -> np.ndarray:
+        return vote(cosine ** SHARPNESS, self.labels[example], float(self.labels.mean()))
 
     def score(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Score of each text and the ids of the examples that voted, nearest first."""
-        cosine, example = self.nearest(texts)
-        order = np.argsort(-cosine, axis=1, kind="stable")
-        names = np.where(cosine > 0, self.ids[example], -1)
-        return vote(cosine ** SHARPNESS, self.labels[example], float(self.labels.mean())), np.take_along_axis(names, order, axis=1)
+        """Score of each text and the ids of the examples that voted, nearest first (-1: none)."""
+        scores, names = [np.zeros(0)], [np.zeros((0, min(NEIGHBOURS, len(self.ids))), np.int64)]
+        queries = self.vectors(texts)
+        for start in range(0, len(texts), QUERIES):
+            cosine, example = self.nearest(queries[start:start + QUERIES])
+            votes = np.interp(self._vote(cosine, example), self.votes, self.shares)
+            scores.append(np.where(cosine[:, 0] > 0, votes, self.unknown))
+            names.append(np.where(cosine > 0, self.ids[example], -1))
+        return np.concatenate(scores), np.concatenate(names)
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = EXAMPLES) -> ExampleIndex | None:
+def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, most: int = EXAMPLES) -> BlockMaxIndex | None:
     """Index of at most ``most`` labelled documents; None if they have no words."""
     rows = examples(docs, labels, label, usable, most)
-    column, marks = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string()), rows.column("label").to_numpy()
-    vocabulary, bonds = weigh_vocabulary(column, marks) if len(rows) else (np.empty(0, np.uint64), np.empty(0))
+    if not len(rows):
+        return None
+    column, marks = rows.column("text").combine_chunks(), rows.column("label").to_numpy()
+    vocabulary = choose_vocabulary(column, marks)
     if not len(vocabulary):
         return None
-    return ExampleIndex.build(column, marks, rows.column("doc_id").to_numpy(), vocabulary, bonds * inverse_frequencies(docs, vocabulary))
+    return BlockMaxIndex(column, marks, rows.column("doc_id").to_numpy(), vocabulary, inverse_frequencies(docs, vocabulary))
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", most: int = EXAMPLES,
@@ -190,7 +215,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str
 
     ``evidence`` lists the doc_ids of the labelled examples that voted, nearest
     first.  Only ``text`` enters the score.  Null texts, empty ones and those without
-    a known stem have no neighbours and get the share of toxic examples; without
+    a known stem have no neighbours and get the share of toxic ones among such examples; without
     examples every score is 0; repeated rows score alike; an empty table stays empty;
     columns with the names of added ones are replaced.
     """
