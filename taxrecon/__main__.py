@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from taxrecon.plans import dimensions, exclusions, inputs, quality, subsidy
+from taxrecon.plans import claims, company_reports, dimensions, exclusions, inputs, quality, subsidy, uploads
 
-MODULES = [subsidy, exclusions, inputs, quality, dimensions]
+MODULES = [subsidy, exclusions, inputs, quality, dimensions, company_reports, claims, uploads]
 
 
 def jobs() -> dict:

@@ -21,6 +21,20 @@ ORIGIN_LABELS = {
     "9": "Outros",
 }
 
+# What each goods-origin digit covers; 9 has no description.
+ORIGIN_DESCRIPTIONS = {
+    "0": "exceto as indicadas nos códigos 3, 4, 5 e 8",
+    "1": "exceto a indicada no código 6",
+    "2": "exceto a indicada no código 7",
+    "3": "mercadoria ou bem com Conteúdo de Importação superior a 40% (quarenta por cento) e igual ou inferior a 70% (setenta por cento)",
+    "4": "cuja produção tenha sido feita em conformidade com os processos produtivos básicos de que tratam o Decreto-Lei nº 288/1967, "
+         "e as Leis nºs 8.248/1991, 8.387/1991, 10.176/2001 e 11.484/2007",
+    "5": "mercadoria ou bem com Conteúdo de Importação inferior ou igual a 40%",
+    "6": "sem similar nacional, constante em lista de Resolução Camex e gás natural",
+    "7": "sem similar nacional, constante em lista de Resolução Camex e gás natural",
+    "8": "Mercadoria ou bem com Conteúdo de Importação superior a 70% (setenta por cento)",
+}
+
 # ICMS tax-treatment labels by the two-digit treatment code.
 TREATMENT_LABELS = {
     "00": "Tributada integralmente",
@@ -92,6 +106,11 @@ def origin_label(code: Column) -> Column:
     return decode(code, ORIGIN_LABELS)
 
 
+def origin_description(code: Column) -> Column:
+    """What a goods-origin digit covers; null for any other code."""
+    return F.try_element_at(_literal_map(ORIGIN_DESCRIPTIONS), code)
+
+
 def treatment_label(code: Column) -> Column:
     return decode(code, TREATMENT_LABELS)
 

@@ -45,6 +45,12 @@ def ascii_int(c) -> Column:
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
+def whole_number_text(c) -> Column:
+    """Text of ASCII digits without its leading zeros ('0' for zero), of any length; else null."""
+    c = col(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.coalesce(F.nullif(F.ltrim(c, F.lit("0")), F.lit("")), F.lit("0")))
+
+
 def plain_decimal(c, dtype: str = "decimal(18,2)") -> Column:
     """Text of an optional sign, digits and an optional '.' fraction as a decimal, else null."""
     c = col(c)

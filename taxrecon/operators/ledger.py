@@ -19,6 +19,7 @@ from taxrecon.functions.text import (
     nonblank,
     plain_decimal,
     ptbr_decimal,
+    whole_number_text,
 )
 from taxrecon.operators.cleaning import drop_metadata_rows, fold_text_columns, metadata_flag
 
@@ -116,6 +117,20 @@ def invoice_matches(candidates: DataFrame, fiscal_inputs: DataFrame) -> DataFram
         "fiscal_source_file", "fiscal_source_row", "document_number", "item_value")
 
 
+def unclaimed_candidates(candidates: DataFrame, credited: DataFrame) -> DataFrame:
+    """Candidates on accounts that may yield a credit, without those whose invoice a credited line covers.
+
+    ``credited`` has the fiscal lines with a positive PIS rate; its invoices are made
+    distinct first, so no posting is repeated.  A posting that cites no invoice gets a
+    key of its own row: it matches nothing, and such rows don't meet in one task.
+    """
+    taken = credited.select("cnpj", whole_number_text("document_number").alias("_invoice")).filter("_invoice IS NOT NULL").distinct()
+    own_row = F.concat_ws("/", F.lit("row"), "source_file", "source_row")
+    eligible = candidates.filter(F.col("description").isNotNull() & ~has_excluded_term("description"))
+    keyed = eligible.withColumn("_invoice", F.coalesce(whole_number_text("invoice_number"), own_row))
+    return keyed.join(taken, ["cnpj", "_invoice"], "left_anti").drop("_invoice")
+
+
 def candidates_by_account(candidates: DataFrame) -> DataFrame:
     return (candidates.groupBy("cnpj", "account", F.year("entry_date").cast("long").alias("year"))
             .agg(F.max("description").alias("description"),

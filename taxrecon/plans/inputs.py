@@ -215,6 +215,14 @@ def ledger_invoice_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.invoice_matches(candidates(spark, tables_dir), _t(spark, tables_dir, "fiscal_inputs"))
 
 
+def unclaimed_input_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger postings still open for an input credit: eligible account, invoice not credited yet."""
+    credited = lg.positive_pis_inputs(_t(spark, tables_dir, "fiscal_inputs"))
+    return lg.unclaimed_candidates(candidates(spark, tables_dir), credited).select(
+        "cnpj", "source_file", "source_row", "entry_date", "account", "description", "narrative",
+        "invoice_number", "closing_balance")
+
+
 def credit_candidates_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate postings per company, account and year."""
     return lg.candidates_by_account(candidates(spark, tables_dir))

@@ -130,8 +130,12 @@ SUBSIDY_CTE = f"""{SUBSIDY_DETAIL_CTE},
 subsidy_detail AS ({with_difference('icms_subsidy_detail')})"""
 
 
+def subsidy_cte_carrying(carried: str) -> str:
+    """The subsidy detail with further columns of the item sheet, listed in ``carried``."""
+    return SUBSIDY_CTE.replace("s.participant_code", "s." + ", s.".join(carried.split(", ")))
+
+
 def subsidy_cte_by_company(carried: str) -> str:
     """The subsidy detail with each item's own home route, read from a column ``home_route``
     of a relation ``routed_items``; ``carried`` names further columns of it to keep."""
-    return (SUBSIDY_CTE.replace("FROM fiscal_items", "FROM routed_items").replace("THEN 'PR/PR'", "THEN home_route")
-            .replace("s.participant_code", "s." + ", s.".join(carried.split(", "))))
+    return subsidy_cte_carrying(carried).replace("FROM fiscal_items", "FROM routed_items").replace("THEN 'PR/PR'", "THEN home_route")

@@ -23,6 +23,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Replace only the partitions that ``df`` has rows for; all others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def write_report_pair(detail: DataFrame, summary: DataFrame, out_dir: str,
                       detail_partition_by: list[str] | None = None) -> dict[str, str]:
     """Write a report as its two tables, ``detail`` and ``summary``, side by side."""

@@ -8,7 +8,7 @@ import pytest
 import oracle
 from conftest import DATA_DIR
 
-MODULES = ["subsidy", "exclusions", "inputs", "quality", "dimensions", "company_reports"]
+MODULES = ["subsidy", "exclusions", "inputs", "quality", "dimensions", "company_reports", "claims", "uploads"]
 
 
 def _pairs():
