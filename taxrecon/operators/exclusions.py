@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxrecon.functions.dates import iso_text
+from taxrecon.schemas import require_columns
 
 CUMULATIVE = "2 - Cumulativo"
 NON_CUMULATIVE = "1 - Não-cumulativo"
@@ -28,6 +29,17 @@ NOT_IN_RETURNS = "Não considerar"
 
 PERIOD_KEYS = ["cnpj", "period"]
 
+#: Columns that each analysis can't do without.
+DIFAL_NEEDS = ("uf", "difal_paid", "source_file", "source_row")
+ROLL_NEEDS = ("uf", "prior_credit_balance", "debit_value", "other_debits", "credit_value", "other_credits", "credit_carried_forward")
+REVENUE_NEEDS = ("gross_revenue", "contribution_base", "source_file", "source_row")
+DIFFERENCE_NEEDS = ("pis_difference", "cofins_difference")
+RECOVERY_NEEDS = ("pis_to_recover", "cofins_to_recover", "total_to_recover")
+
+
+def _require(table: DataFrame, what: str, needs, keys=PERIOD_KEYS) -> None:
+    require_columns(table, [*keys, *(name for name in needs if name not in keys)], what)
+
 
 def money(c):
     return c.cast("decimal(18,2)")
@@ -56,6 +68,8 @@ def assert_unique(df: DataFrame, keys, what: str) -> None:
 
 def with_regime_credit(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS) -> DataFrame:
     """Add the company-period ``regime`` and the ``pis_cofins_credit`` to DIFAL assessment rows."""
+    _require(difal, "the DIFAL assessment", ["difal_paid"], keys)
+    _require(contributions, "the contributions sheet", ["regime"], keys)
     joined = difal.join(contributions.select(*keys, "regime"), keys, "left")
     return joined.withColumn("pis_cofins_credit", pis_cofins_credit())
 
@@ -67,6 +81,7 @@ def difal_detail(difal: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS,
     Repeated company periods in the returns multiply rows; ``check_unique``
     refuses such returns instead.
     """
+    _require(difal, "the DIFAL assessment", DIFAL_NEEDS, keys)
     if check_unique:
         assert_unique(contributions, keys, "contributions")
     return with_regime_credit(difal, contributions, keys).select(
@@ -100,6 +115,7 @@ def difal_carryforward(difal: DataFrame) -> DataFrame:
     computed with running-window aggregates over the summed periods of each key
     (a few dozen rows), instead of a sequential loop over rows.
     """
+    _require(difal, "the DIFAL assessment", ROLL_NEEDS)
     periods = (difal.groupBy("cnpj", "uf", "period")
                .agg(F.sum(_zero("prior_credit_balance")).alias("prior"),
                     F.sum(_zero("debit_value") + _zero("other_debits") - _zero("credit_value")
@@ -127,6 +143,7 @@ def difal_paid_vs_due(difal: DataFrame) -> DataFrame:
     Paid rows and rolled periods are stacked and summed together, so neither side
     can repeat the other's rows.
     """
+    _require(difal, "the DIFAL assessment", (*ROLL_NEEDS, "difal_paid"))
     keys = ["cnpj", "uf", F.year("period").cast("long").alias("year")]
     paid = difal.select(*keys, "difal_paid", F.col("difal_paid").isNull().alias("unstated"))
     due = difal_carryforward(difal).select(*keys, "due")
@@ -142,6 +159,8 @@ def icms_periods(contributions: DataFrame, assessment: DataFrame, keys=PERIOD_KE
     whether it fits ICMS left in the base (|gap| < tolerance * ICMS debit).
 
     ``check_unique`` refuses assessments with repeated company periods."""
+    _require(contributions, "the contributions sheet", REVENUE_NEEDS, keys)
+    _require(assessment, "the ICMS assessment", ["icms_debit"], keys)
     if check_unique:
         assert_unique(assessment, keys, "icms_assessment")
     debits = assessment.select(*keys, F.round("icms_debit", 2).alias("icms_debit"))
@@ -160,6 +179,8 @@ def icms_periods(contributions: DataFrame, assessment: DataFrame, keys=PERIOD_KE
 
 def mark_items(items: DataFrame, contributions: DataFrame, keys=PERIOD_KEYS) -> DataFrame:
     """Mark items whose company period appears in the returns (any gap status)."""
+    _require(items, "the PIS/COFINS item sheet", (), keys)
+    _require(contributions, "the contributions sheet", (), keys)
     filed = contributions.select(*keys).distinct().withColumn("_filed", F.lit(True))
     marked = items.join(filed, keys, "left")
     return marked.withColumn(
@@ -174,12 +195,14 @@ def items_in_considered(items: DataFrame, periods: DataFrame, keys=PERIOD_KEYS)
 
 
 def yearly_differences(items: DataFrame) -> DataFrame:
+    _require(items, "the PIS/COFINS item sheet", DIFFERENCE_NEEDS)
     return (items.groupBy("cnpj", F.year("period").cast("long").alias("year"))
             .agg(total("pis_difference").alias("pis_difference_total"),
                  total("cofins_difference").alias("cofins_difference_total")))
 
 
 def recovery_by_status(marked: DataFrame) -> DataFrame:
+    _require(marked, "the PIS/COFINS item sheet", RECOVERY_NEEDS)
     return (marked.groupBy("cnpj", F.year("period").cast("long").alias("year"), "period_status")
             .agg(F.count(F.lit(1)).alias("item_rows"),
                  total("pis_to_recover").alias("pis_to_recover"),
@@ -189,6 +212,7 @@ def recovery_by_status(marked: DataFrame) -> DataFrame:
 
 def repeated_periods(table: DataFrame, name: str, keys=PERIOD_KEYS) -> DataFrame:
     """Company periods that occur in more than one row of ``table``."""
+    _require(table, name, (), keys)
     return (table.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
             .filter(F.col("row_count") > 1)
             .select(F.lit(name).alias("table_name"), *keys, "row_count"))
@@ -200,6 +224,8 @@ def one_sided_periods(left: DataFrame, left_name: str, right: DataFrame, right_n
 
     A union and one aggregate (duplicates collapse map-side), not an outer join.
     """
+    _require(left, left_name, (), keys)
+    _require(right, right_name, (), keys)
     tagged = (left.select(*keys, F.lit(right_name).alias("_lacks"))
               .unionByName(right.select(*keys, F.lit(left_name).alias("_lacks"))))
     seen = tagged.groupBy(*keys).agg(F.min("_lacks").alias("_a"), F.max("_lacks").alias("_b"))

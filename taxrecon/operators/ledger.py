@@ -22,6 +22,7 @@ from taxrecon.functions.text import (
     whole_number_text,
 )
 from taxrecon.operators.cleaning import drop_metadata_rows, fold_text_columns, metadata_flag
+from taxrecon.schemas import require_columns
 
 ACCOUNT_KEYS = ["cnpj", "account"]
 CHART_ATTRIBUTES = ["nature", "description", "account_type"]
@@ -29,9 +30,15 @@ RESULT_NATURE = "04 - CONTAS DE RESULTADO"
 ANALYTIC_TYPE = "A - ANALITICA"
 CREDIT_FLAG = "C"
 
+#: Columns that the screening can't do without.
+CHART_NEEDS = (*ACCOUNT_KEYS, *CHART_ATTRIBUTES, "source_file", "source_row")
+LEDGER_NEEDS = (*ACCOUNT_KEYS, "entry_date", "narrative", "dc", "closing_balance", "source_file", "source_row")
+LINE_NEEDS = ("cnpj", "document_number", "item_value", "source_file", "source_row")
+
 
 def latest_chart_rows(chart: DataFrame) -> DataFrame:
     """One chart row per (cnpj, account): the one with the greatest (file, row)."""
+    require_columns(chart, CHART_NEEDS, "the chart of accounts")
     order = F.struct("source_file", "source_row")
     best = chart.groupBy(*ACCOUNT_KEYS).agg(
         F.max_by(F.struct(*CHART_ATTRIBUTES), order).alias("_chart"))
@@ -46,6 +53,7 @@ def enrich_with_chart(ledger: DataFrame, chart: DataFrame, latest: DataFrame | N
     reuses it for every micro-batch).
     """
     latest = latest if latest is not None else latest_chart_rows(chart)
+    require_columns(ledger, ACCOUNT_KEYS, "the ledger")
     joined = ledger.join(latest, ACCOUNT_KEYS, "left")
     attrs = {c: F.when(F.col("_in_chart"), F.col(c)).otherwise(F.col("account"))
              for c in CHART_ATTRIBUTES}
@@ -70,6 +78,7 @@ def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = F
     is read instead of dropped; with ``exclude_terms`` accounts whose description
     names a tax, payroll or deduction term are left out.
     """
+    require_columns(ledger, LEDGER_NEEDS, "the ledger")
     flagged = ledger.withColumn("_metadata", metadata_flag(ledger))
     rows = enrich_with_chart(flagged, chart, latest).filter(~F.col("_metadata")).drop("_metadata")
     parse = ptbr_decimal if ptbr_balances else plain_decimal
@@ -89,6 +98,7 @@ def credit_candidates(ledger: DataFrame, chart: DataFrame, debits_only: bool = F
 
 def positive_pis_inputs(fiscal_inputs: DataFrame) -> DataFrame:
     """Fiscal input lines without metadata rows, folded, with a positive PIS rate."""
+    require_columns(fiscal_inputs, ("cnpj", "pis_rate", "source_file", "source_row"), "the fiscal input sheet")
     rows = fold_text_columns(drop_metadata_rows(fiscal_inputs))
     rows = rows.withColumn("pis_rate", comma_decimal("pis_rate"))
     return rows.filter(F.col("pis_rate") > 0)
@@ -101,6 +111,7 @@ def invoice_matches(candidates: DataFrame, fiscal_inputs: DataFrame) -> DataFram
     rows on either side multiply, as a match list should.  A hot invoice
     number is split by adaptive skew-join handling.
     """
+    require_columns(fiscal_inputs, LINE_NEEDS, "the fiscal input sheet")
     left = (candidates.filter(F.col("invoice_number").isNotNull())
             .select("cnpj", F.col("source_file").alias("ledger_source_file"),
                     F.col("source_row").alias("ledger_source_row"), "invoice_number",
@@ -141,6 +152,7 @@ def candidates_by_account(candidates: DataFrame) -> DataFrame:
 
 def excluded_account_split(chart: DataFrame) -> DataFrame:
     """Chart rows with a description, folded, marked 'removed' or 'kept' by the term list."""
+    require_columns(chart, (*ACCOUNT_KEYS, "description", "source_file", "source_row"), "the chart of accounts")
     rows = chart.filter(F.col("description").isNotNull()).withColumn(
         "description", fold_upper("description"))
     side = F.when(has_excluded_term("description"), F.lit("removed")).otherwise(F.lit("kept"))
@@ -149,6 +161,7 @@ def excluded_account_split(chart: DataFrame) -> DataFrame:
 
 def account_duplicates(chart: DataFrame) -> DataFrame:
     """(cnpj, account) listed more than once, with the first and the winning description."""
+    require_columns(chart, (*ACCOUNT_KEYS, "description", "source_file", "source_row"), "the chart of accounts")
     order = F.struct("source_file", "source_row")
     return (chart.groupBy(*ACCOUNT_KEYS)
             .agg(F.count(F.lit(1)).alias("row_count"),
@@ -159,6 +172,8 @@ def account_duplicates(chart: DataFrame) -> DataFrame:
 
 def unmatched_accounts(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """Ledger account codes the company's chart lacks, with their posting counts."""
+    require_columns(chart, ACCOUNT_KEYS, "the chart of accounts")
+    require_columns(ledger, ACCOUNT_KEYS, "the ledger")
     known = chart.select(*ACCOUNT_KEYS).distinct()
     missing = ledger.filter(F.col("account").isNotNull()).join(known, ACCOUNT_KEYS, "left_anti")
     return missing.groupBy(*ACCOUNT_KEYS).agg(F.count(F.lit(1)).alias("postings"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from taxrecon.functions import routes
 from taxrecon.functions.dates import period_date, period_year
 from taxrecon.functions.text import ascii_int
-from taxrecon.schemas import TABLES
+from taxrecon.schemas import TABLES, require_columns
 
 # Declared row rules: (rule name, flag column).
 RULES = [("route_format", "route_ok"), ("cst_format", "cst_ok"), ("rate_range", "rate_ok"),
          ("amount_min", "amounts_ok")]
 ROUTE_PATTERN = r"^[A-Z]{2}/[A-Z]{2}\z"
+ITEMS = "the item sheet"
 CST_PATTERN = r"^[0-9]{2,3}\z"
 
 
@@ -26,6 +27,7 @@ def with_rule_flags(items: DataFrame) -> DataFrame:
 
     A flag is false when a value it tests is null; nothing is trimmed first.
     """
+    require_columns(items, ("period", "cfop", "route", "cst", "stated_rate", "operation_value", "icms_value"), ITEMS)
     flags = {
         "period_date": period_date("period"),
         "year": period_year("period"),
@@ -60,6 +62,7 @@ def late_rows_by_file(items: DataFrame) -> DataFrame:
     Counts per (file, year) first, so a file holding a large share of all rows
     is combined map-side; the per-file window then runs over a handful of years.
     """
+    require_columns(items, ("source_file", "period"), ITEMS)
     per_year = (items.withColumn("year", period_year("period"))
                 .groupBy("source_file", "year").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("source_file")
@@ -91,6 +94,7 @@ def conflicting_keys(items: DataFrame) -> DataFrame:
     map-side), then per key; no distinct-aggregate expansion.
     """
     keys = ["cnpj", "document_key", "item_number"]
+    require_columns(items, [*keys, "source_file", "source_row"], ITEMS)
     where = items.filter(F.col("document_key").isNotNull() & F.col("item_number").isNotNull())
     per_row = where.groupBy(*keys, "source_file", "source_row").agg(
         F.count(F.lit(1)).alias("_copies"))
@@ -104,6 +108,7 @@ def conflicting_keys(items: DataFrame) -> DataFrame:
 
 
 def split_routes(items: DataFrame) -> DataFrame:
+    require_columns(items, ("source_file", "source_row", "route"), ITEMS)
     return items.withColumns({"uf_origin": routes.clean_field("route", 0),
                               "uf_destination": routes.clean_field("route", 1)})
 

@@ -11,6 +11,7 @@ from taxrecon.functions.text import ascii_int
 from taxrecon.operators import dimensions as dims
 from taxrecon.plans.sql_parts import RATE_MATRIX_CTE, treatment_description, treatment_name
 from taxrecon.plans.sql_parts import ascii_int as ascii_int_sql
+from taxrecon.schemas import require_columns
 from taxrecon.session import run_dir
 from taxrecon.sources import sinks
 from taxrecon.sources.tables import read_table
@@ -98,6 +99,7 @@ def cfop_description_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     The CFOP dimension is small, so the planner broadcasts it.
     """
     items = read_table(spark, tables_dir, "fiscal_items")
+    require_columns(items, ("source_file", "source_row", "cfop"), "the item sheet")
     lookup = dims.cfop_dimension(read_table(spark, tables_dir, "cfop_codes")).select(
         ascii_int("cfop").alias("_code"), F.col("description").alias("cfop_description"))
     joined = items.join(lookup, ascii_int("cfop") == F.col("_code"), "left")
@@ -117,6 +119,7 @@ WHERE NOT EXISTS (SELECT 1 FROM cfop_codes c WHERE {ascii_int_sql('c.cfop')} = {
 def treatment_description_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's integer treatment code with its name and description."""
     items = read_table(spark, tables_dir, "fiscal_items")
+    require_columns(items, ("source_file", "source_row", "cst"), "the item sheet")
     code = codes.treatment_code("cst")
     name, description = codes.treatment_name_description(code)
     return items.select("source_file", "source_row", "cst", code.alias("treatment_code"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from taxrecon.operators import exclusions as ex
 from taxrecon.operators import subsidy as sub
 from taxrecon.plans import subsidy as subsidy_jobs
+from taxrecon.schemas import require_columns
 from taxrecon.session import run_dir
 from taxrecon.sources import sinks
 from taxrecon.sources.tables import read_table
@@ -184,6 +185,13 @@ ITEM_COLUMNS = ["cnpj", "period", "document_number", "item_number", "pis_differe
                 "cofins_difference"]
 
 
+def listed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The PIS/COFINS items, for reports that list them."""
+    rows = _t(spark, tables_dir, "pis_cofins_items")
+    require_columns(rows, [*ITEM_COLUMNS, "source_file", "source_row"], "the PIS/COFINS item sheet")
+    return rows
+
+
 def marked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.mark_items(_t(spark, tables_dir, "pis_cofins_items"),
                          _t(spark, tables_dir, "contributions"))
@@ -196,7 +204,7 @@ def icms_exclusion_report(spark: SparkSession, tables_dir: str, out_dir: str,
     By default the summary covers every item; with ``only_considered`` it covers
     only items of periods that passed the tolerance test.
     """
-    marked = marked_items(spark, tables_dir)
+    marked = ex.mark_items(listed_items(spark, tables_dir), _t(spark, tables_dir, "contributions"))
     d = marked.select(*ITEM_COLUMNS, "period_status", "source_file", "source_row")
     summed = considered_items(spark, tables_dir) if only_considered else marked
     return sinks.write_report_pair(d, ex.yearly_differences(summed), out_dir)
@@ -245,7 +253,8 @@ def considered_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def items_in_considered_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items whose company period passed the 30 percent tolerance test."""
-    return considered_items(spark, tables_dir).select(*ITEM_COLUMNS, "source_file", "source_row")
+    considered = ex.items_in_considered(listed_items(spark, tables_dir), icms_exclusion_periods(spark, tables_dir))
+    return considered.select(*ITEM_COLUMNS, "source_file", "source_row")
 
 
 _CONSIDERED_CTE = f"""{_PERIODS_CTE},
@@ -265,7 +274,9 @@ FROM considered
 
 def considered_yearly_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PIS and COFINS differences per company and year, considered periods only."""
-    return ex.yearly_differences(considered_items(spark, tables_dir))
+    items = _t(spark, tables_dir, "pis_cofins_items")
+    require_columns(items, [*ex.PERIOD_KEYS, *ex.DIFFERENCE_NEEDS], "the PIS/COFINS item sheet")
+    return ex.yearly_differences(ex.items_in_considered(items, icms_exclusion_periods(spark, tables_dir)))
 
 
 CONSIDERED_YEARLY_DIFFERENCES_SQL = f"""
@@ -279,7 +290,9 @@ FROM considered GROUP BY 1, 2
 
 def pis_cofins_recovery_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recoverable PIS and COFINS stated on the items, per company, year and period status."""
-    return ex.recovery_by_status(marked_items(spark, tables_dir))
+    items = _t(spark, tables_dir, "pis_cofins_items")
+    require_columns(items, [*ex.PERIOD_KEYS, *ex.RECOVERY_NEEDS], "the PIS/COFINS item sheet")
+    return ex.recovery_by_status(ex.mark_items(items, _t(spark, tables_dir, "contributions")))
 
 
 PIS_COFINS_RECOVERY_BY_COMPANY_SQL = f"""
