@@ -3,7 +3,8 @@
 An archive (``.warc.zst``) begins with a skippable frame that holds a dictionary;
 each record after it is a frame of its own, so records can be decoded one at a time
 and found by their offset.  The reader loads the dictionary, decodes one frame for
-each record and checks headers and lengths.
+each record and checks headers and lengths.  It also reads archives of other writers:
+with a compressed dictionary or none, any record ids and any type of record.
 
 Pages with equal payloads are stored once: the one with the smallest id is a response,
 the others are revisit records that refer to it and keep the HTTP header only.
@@ -15,7 +16,9 @@ systems, so the folder may be local, HDFS or an object store.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -63,28 +66,58 @@ def build_record(page: int | None, url: str | None, payload: bytes, digest: str,
 
 
 def _fields(head: bytes, start: bytes) -> dict[str, str]:
-    first, *lines = head.split(b"\r\n")
+    """The fields below a first line that begins with ``start``, by their names in lower case.
+
+    A line that begins with white space continues the field above it.
+    """
+    first, *lines = re.sub(rb"\r\n[ \t]+", b" ", head).split(b"\r\n")
     if not first.startswith(start):
         raise ValueError(f"a record begins with {first[:40]!r}")
-    return dict(line.decode().split(": ", 1) for line in lines)
+    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _matches(payload: bytes, stated: str) -> bool:
+    """Whether a payload has the stated digest (``algorithm:value`` in hex or base 32); true for unknown algorithms."""
+    algorithm, _, value = stated.partition(":")
+    if algorithm.lower() not in ("sha1", "sha256", "md5"):
+        return True
+    digest = hashlib.new(algorithm.lower(), payload)
+    return value.lower() in (digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower())
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page of a record id that :func:`build_record` gave; null for any other id."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
 
 
 def parse_record(record: bytes) -> dict:
-    """The page, URL, type and payload of a record; ValueError if a header, length or digest is wrong."""
+    """The fields of RECORD; ValueError if a header is missing or a length or digest is wrong.
+
+    The payload of an HTTP response or request is what follows its header, that of other
+    records the whole block.  A stated digest isn't compared where the transfer was encoded or cut.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     warc = _fields(head, b"WARC/1.")
-    size = int(warc["Content-Length"])
+    lacking = {"warc-type", "warc-record-id", "content-length"} - warc.keys()
+    if lacking:
+        raise ValueError(f"a record lacks {', '.join(sorted(lacking))}")
+    name, kind, size = warc["warc-record-id"], warc["warc-type"].lower(), int(warc["content-length"])
     if rest[size:] != b"\r\n\r\n":
-        raise ValueError(f"record {warc['WARC-Record-ID']} is not {size} bytes long")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length, digest = int(_fields(http, b"HTTP/")["Content-Length"]), warc["WARC-Payload-Digest"].removeprefix("sha256:")
-    kind = warc["WARC-Type"]
-    if kind == "response" and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"the payload of {warc['WARC-Record-ID']} doesn't match its header")
-    number = lambda name: int(warc[name][len("<urn:page:"):-1] or -1) if name in warc else None
-    page = None if warc["WARC-Record-ID"] == _record_id(None) else number("WARC-Record-ID")
-    return {"page_id": page, "url": warc.get("WARC-Target-URI"), "record_type": kind, "payload_bytes": length, "payload_digest": digest,
-            "refers_to": number("WARC-Refers-To"), "payload": payload if kind == "response" else None}
+        raise ValueError(f"record {name} is not {size} bytes long")
+    payload, http, digest = rest[:size], {}, warc.get("warc-payload-digest", "")
+    if warc.get("content-type", "").startswith("application/http") and payload:
+        top, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(top, b"" if kind == "request" else b"HTTP/")
+    fields = {"page_id": _page(name), "record_id": name, "url": warc.get("warc-target-uri"), "record_type": kind,
+              "refers_to": _page(warc.get("warc-refers-to")), "refers_to_id": warc.get("warc-refers-to")}
+    if kind == "revisit":
+        length = http.get("content-length", "")
+        return fields | {"payload_bytes": int(length) if length.isdigit() else None, "payload_digest": digest.removeprefix("sha256:") or None, "payload": None}
+    if digest and not {"transfer-encoding", "warc-truncated"} & (http.keys() | warc.keys()) and not _matches(payload, digest):
+        raise ValueError(f"the payload of {name} doesn't match its digest")
+    return fields | {"payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest(), "payload": payload}
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -116,25 +149,39 @@ def write_archive(out, records: Iterator[bytes], most: int = ARCHIVE_BYTES) -> i
     return count
 
 
+def _dictionary(stream) -> tuple[bytes, bytes]:
+    """The dictionary at the start of an archive (empty if it has none), and bytes read beyond it."""
+    start = stream.read(8)
+    if start[:4] != struct.pack("<I", DICTIONARY_MAGIC):
+        return b"", start
+    size = struct.unpack("<I", start[4:])[0] if len(start) == 8 else -1
+    dictionary = stream.read(max(size, 0))
+    if len(dictionary) != size:
+        raise ValueError("the archive ends within its dictionary")
+    compressed = dictionary.startswith(zstandard.FRAME_HEADER)
+    return (zstandard.ZstdDecompressor().decompressobj().decompress(dictionary) if compressed else dictionary), b""
+
+
 def read_archive(stream) -> Iterator[bytes]:
-    """The records of an open archive, one frame at a time."""
-    magic, size = struct.unpack("<II", stream.read(8))
-    if magic != DICTIONARY_MAGIC:
-        raise ValueError("the archive doesn't begin with a dictionary frame")
-    dictionary = stream.read(size)
-    unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
-    data = stream.read(READ_BYTES)
-    while data:
-        frame, parts = unpacker.decompressobj(), []
-        while True:
-            parts.append(frame.decompress(data))
-            if frame.eof:
-                data = frame.unused_data or stream.read(READ_BYTES)
-                break
-            data = stream.read(READ_BYTES)
-            if not data:
-                raise ValueError("the archive ends within a record")
-        yield b"".join(parts)
+    """The records of an open archive, one frame at a time; ValueError if it is damaged or cut."""
+    try:
+        dictionary, data = _dictionary(stream)
+        unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        data = data or stream.read(READ_BYTES)
+        while data:
+            frame, parts = unpacker.decompressobj(), []
+            while True:
+                parts.append(frame.decompress(data))
+                if frame.eof:
+                    data = frame.unused_data or stream.read(READ_BYTES)
+                    break
+                data = stream.read(READ_BYTES)
+                if not data:
+                    raise ValueError("the archive ends within a record")
+            if record := b"".join(parts):
+                yield record
+    except zstandard.ZstdError as failure:
+        raise ValueError(f"the archive is damaged: {failure}") from failure
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -180,13 +227,16 @@ def write_warcs(pages: DataFrame) -> DataFrame:
     return written(rows.mapInArrow(write, "path string, records bigint"), "warc-list")
 
 
-RECORD = "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
+RECORD = ("page_id bigint, record_id string, url string, record_type string, payload_bytes bigint, payload_digest string, "
+          "refers_to bigint, refers_to_id string, payload binary")
 
 
 def read_warcs(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records of the archives named in ``path``, one row each, with the columns of RECORD.
 
-    A revisit has no payload; its size and digest are those of the page it refers to.
+    A revisit has no payload; its size and digest are those of the page it refers to,
+    null where it doesn't state them.  ``page_id`` and ``refers_to`` are null for records
+    of other writers, which ``record_id`` and ``refers_to_id`` tell apart.
     Every archive is read in one task, a record at a time.  A damaged archive raises
     an error.  Without ``with_payload`` that column is null.
     """
