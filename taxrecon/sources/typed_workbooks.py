@@ -2,59 +2,66 @@
 
 Tasks receive paths and open the files themselves, so no file content is shuffled and
 a sheet is read as a stream, whatever its size.  Every workbook is parsed once; its
-rows land as text under their own headers, and from there each sheet kind is typed
-and written as a table.
+rows land as text in the columns that their headers stand for, and from there each
+sheet kind is typed and written as a table.
 """
 
 from __future__ import annotations
 
-import re
 import sys
-from urllib.parse import quote
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from taxrecon.schemas import TABLES, MissingColumnsError
+from taxrecon.session import file_tasks
 from taxrecon.sources import sinks
 from taxrecon.sources.layouts import REQUIRED, UPLOADED
 from taxrecon.sources.manifest import extension
-from taxrecon.sources.workbooks import sheet_rows, typed_value
+from taxrecon.sources.workbooks import open_file, row_maps, sheet_parts, typed_value
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 READABLE = "xlsx"
-BATCH_ROWS = 4096
-CELLS = "table_name string, source_file string, source_row bigint, cells map<string,string>"
-
-
-def open_file(path: str):
-    """A file by its path or URI, as an open seekable stream."""
-    if "://" not in path or path.startswith("file:"):
-        return open(re.sub("^file:/+", "/", path), "rb")
-    store, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return store.open_input_file(inner)
-
-
-def _read_sheets(batches):
-    """Rows of each (table_name, path), the header as row 0."""
-    names = ["table_name", "source_file", "source_row", "cells"]
-    types = [pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())]
-    rows = []
-    for batch in batches:
-        for table, path in zip(batch.column("table_name").to_pylist(), batch.column("path").to_pylist()):
-            with open_file(path) as file:
-                for number, cells in sheet_rows(file, str.strip):
-                    rows.append((table, path, number, list(cells.items())))
-                    if len(rows) == BATCH_ROWS:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
-                        rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+TEXT = "source_file string, source_row bigint, headers array<string>, others map<string,string>, cells struct<{}>"
+
+
+def _sheet_reader(layout: dict[str, str]):
+    """mapInArrow body: rows of the workbook at each path as text, after one row numbered 0 with its headers.
+
+    ``cells`` has the columns of ``layout``, ``others`` what stands under other headers.
+    """
+    names = ["source_file", "source_row", "headers", "others", "cells"]
+    columns, others_type = list(layout.values()), pa.map_(pa.string(), pa.string())
+
+    def read_sheets(batches):
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                with open_file(path) as file:
+                    parts = sheet_parts(file, str.strip)
+                    header = next(parts, None)
+                    if header is None:
+                        continue
+                    row = pa.StructArray.from_arrays([pa.nulls(1, pa.string())] * len(columns), columns)
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([0]), pa.array([list(header.values())], pa.list_(pa.string())), pa.nulls(1, others_type), row], names=names)
+                    unknown = {index: text for index, text in header.items() if text not in layout}
+                    position = {text: index for index, text in header.items()}
+                    for numbers, positions, texts in parts:
+                        new = np.diff(numbers, prepend=-1) != 0
+                        ordinals, row = numbers[new], np.cumsum(new) - 1
+                        cell = np.full((max(positions.max(), max(header, default=0)) + 1, len(ordinals)), -1)
+                        cell[positions, row] = np.arange(len(texts))
+                        filled = [texts.take(pa.array(cell[position[text]], mask=cell[position[text]] < 0)) if text in position else pa.nulls(len(ordinals), pa.string())
+                                  for text in layout]
+                        others = row_maps(numbers, positions, texts, unknown) if unknown else pa.nulls(len(ordinals), others_type)
+                        yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(path), len(ordinals)), pa.array(ordinals), pa.nulls(len(ordinals), pa.list_(pa.string())), others,
+                                                          pa.StructArray.from_arrays(filled, columns)], names=names)
+    return read_sheets
 
 
 def _check_headers(headers: DataFrame, layouts: dict[str, dict[str, str]]) -> None:
@@ -79,11 +86,14 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str, layouts: dict[st
     """
     known = F.col("table_name").isin(*layouts) & (extension(F.col("path")) == READABLE)
     out = {"unread_files": sinks.write_table(files.filter(~F.coalesce(known, F.lit(False))), f"{out_dir}/unread_files")}
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    read = files.filter(known).select("table_name", "path").repartition(tasks, "path").mapInArrow(_read_sheets, CELLS)
-    cells = spark.read.schema(CELLS).parquet(sinks.write_table(read, f"{out_dir}/cells", ["table_name"]))
+    cells = {}
+    for table, layout in layouts.items():
+        schema = TEXT.format(", ".join(f"`{column}`: string" for column in layout.values()))
+        paths = files.filter(known & (F.col("table_name") == table)).select("path").repartition(file_tasks(spark), "path")
+        cells[table] = spark.read.schema(schema).parquet(sinks.write_table(paths.mapInArrow(_sheet_reader(layout), schema), f"{out_dir}/cells/table_name={table}"))
 
-    headers = cells.filter("source_row = 0").select("table_name", "source_file", F.map_keys("cells").alias("headers"))
+    headers = reduce(DataFrame.unionByName, [rows.filter("headers IS NOT NULL").select(F.lit(table).alias("table_name"), "source_file", "headers")
+                                             for table, rows in cells.items()])
     _check_headers(headers, layouts)
     taken = F.array(*[F.lit(f"{table}: {header}") for table, layout in layouts.items() for header in layout])
     unread = (headers.select("table_name", F.explode("headers").alias("header"))
@@ -93,8 +103,8 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str, layouts: dict[st
 
     for table, layout in layouts.items():
         types = {field.name: field.dataType for field in TABLES[table].fields}
-        columns = [typed_value(F.col("cells")[header], types[column]).alias(column) for header, column in layout.items()]
-        rows = cells.filter((F.col("table_name") == table) & (F.col("source_row") > 0))
+        columns = [typed_value(F.col("cells")[column], types[column]).alias(column) for column in layout.values()]
+        rows = cells[table].filter("source_row > 0")
         out[table] = sinks.write_table(rows.select(*columns, "source_file", "source_row"), f"{out_dir}/{table}")
     return out
 
