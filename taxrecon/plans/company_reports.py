@@ -17,7 +17,7 @@ from taxrecon.operators import dimensions, exclusions
 from taxrecon.operators import subsidy as sub
 from taxrecon.plans.sql_parts import origin_label, subsidy_cte_by_company
 from taxrecon.schemas import FISCAL_ITEMS, PIS_COFINS_ITEMS
-from taxrecon.session import run_dir
+from taxrecon.session import file_tasks, run_dir
 from taxrecon.sources import layouts, sinks
 from taxrecon.sources.tables import read_table
 
@@ -42,16 +42,21 @@ def subsidy_rows(spark: SparkSession, tables_dir: str, through_year: int = 2024)
     return sub.with_cst_parts(detail).withColumn("period", F.col("period_date"))
 
 
-def write_detail(rows: DataFrame, layout: dict[str, str], path: str) -> DataFrame:
-    """Write rows under the headers of ``layout``, a folder for each company, and read them back."""
+def write_detail(rows: DataFrame, layout: dict[str, str], path: str, few: bool = False) -> DataFrame:
+    """Write rows under the headers of ``layout``, a folder for each company, and read them back.
+
+    Where every company has ``few`` rows, making its file is the work: then companies
+    are dealt over all tasks, as rebalancing by size would leave them to one.
+    """
     named = rows.select(F.col("cnpj").alias(COMPANY), *[F.col(column).alias(header) for header, column in layout.items()])
-    sinks.write_table(named.hint("rebalance", F.col(COMPANY)), path, [COMPANY])
+    dealt = named.repartition(file_tasks(rows.sparkSession), COMPANY) if few else named.hint("rebalance", F.col(COMPANY))
+    sinks.write_table(dealt, path, [COMPANY])
     return sinks.read_back(rows.sparkSession, path, named)
 
 
 def write_summary(rows: DataFrame, order: list, path: str, hidden: str = "last") -> str:
-    """Write a company's summary rows in their order, one file for each company."""
-    return sinks.write_table(rows.repartition(COMPANY).sortWithinPartitions(COMPANY, *order).drop(hidden), path, [COMPANY])
+    """Write a company's summary rows in their order, one file for each company, the companies dealt over all tasks."""
+    return sinks.write_table(rows.repartition(file_tasks(rows.sparkSession), COMPANY).sortWithinPartitions(COMPANY, *order).drop(hidden), path, [COMPANY])
 
 
 def treatments_by_year(detail: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def write_pack(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     written["subsidy"] = detail, ["Diferença ICMS"]
 
     difal = exclusions.with_regime_credit(read_table(spark, tables_dir, "difal_assessment"), read_table(spark, tables_dir, "contributions"))
-    detail = write_detail(difal, layouts.difal_report(), f"{out_dir}/difal/detail")
+    detail = write_detail(difal, layouts.difal_report(), f"{out_dir}/difal/detail", few=True)
     write_summary(by_year(detail, ["Vlr Recolhimento DIFAL", "CRÉDITO PIS COFINS"]), ["Ano"], f"{out_dir}/difal/summary")
     written["difal"] = detail, ["CRÉDITO PIS COFINS"]
 

@@ -61,6 +61,16 @@ def test_company_reports_have_the_sheets_headers_and_summaries(spark, tmp_path):
     assert list(years) == sorted(years)
 
 
+def test_companies_with_few_rows_are_written_by_many_tasks(spark, tmp_path):
+    # made-up companies with one row each
+    rows = spark.range(40).selectExpr("CAST(id AS STRING) AS company", "CAST(id AS STRING) AS cnpj", "2024 AS Ano", "false AS last")
+    company_reports.write_summary(rows.drop("cnpj"), ["Ano"], str(tmp_path / "summary"))
+    company_reports.write_detail(rows.drop("company"), {"Ano": "Ano"}, str(tmp_path / "detail"), few=True)
+    for folder in ("summary", "detail"):
+        files = [file.name for file in tmp_path.glob(f"{folder}/company=*/part-*.parquet")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
+
+
 def test_inputs_report_tells_what_each_table_lost(spark, tmp_path):
     for tables in (SF, ODD):
         rows = {row.table_name: row for row in inputs.pis_cofins_inputs_report(spark, tables).collect()}
