@@ -132,6 +132,14 @@ def test_headers_are_read_by_sheet_and_none_is_lost(spark, tmp_path):
     assert spark.read.parquet(out["unread_files"]).count() == 2
 
 
+def test_text_rows_keep_what_no_column_takes(spark, tmp_path):
+    workbook(tmp_path / "icms.xlsx", ["Período", "Nota", "Vlr Débito"], [["45292", "a &amp; b", "1"], ["45323", "", "2"]])
+    files = spark.createDataFrame([(str(tmp_path / "icms.xlsx"), "icms_assessment")], "path string, table_name string")
+    typed_workbooks.ingest(spark, files, str(tmp_path / "out"), {"icms_assessment": ICMS_ASSESSMENT})
+    rows = spark.read.parquet(str(tmp_path / "out/cells")).filter("source_row > 0").orderBy("source_row").collect()
+    assert [(row.cells.icms_debit, row.cells.cnpj, row.others) for row in rows] == [("1", None, {"Nota": "a & b"}), ("2", None, {"Nota": ""})]
+
+
 def test_every_required_column_that_a_sheet_lacks_is_named(spark, tmp_path):
     workbook(tmp_path / "items.xlsx", ["CNPJ", "CST ICMS", "Vlr ICMS"], [["1", "000", "2"]])
     files = spark.createDataFrame([(str(tmp_path / "items.xlsx"), "fiscal_items")], "path string, table_name string")
