@@ -28,6 +28,8 @@ from taxrecon.sources.workbooks import open_file, row_maps, sheet_parts, typed_v
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 READABLE = "xlsx"
+#: Columns profiled in one pass.
+PROFILED_TOGETHER = 12
 TEXT = "source_file string, source_row bigint, headers array<string>, others map<string,string>, cells struct<{}>"
 
 
@@ -110,11 +112,19 @@ def ingest(spark: SparkSession, files: DataFrame, out_dir: str, layouts: dict[st
 
 
 def profile(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    """Rows, filled values, least and greatest filled value of each column, in one pass.
+    """Rows, filled values, least and greatest filled value of each column.
 
     Null and '' aren't filled; white space is.  Numbers and dates are compared as such
-    and given as text.
+    and given as text.  Texts are profiled apart, as Spark can't hash-aggregate the least
+    of them, and columns a few at a time; each pass reads its own columns only.
     """
+    texts = [column for column in columns if isinstance(table.schema[column].dataType, StringType)]
+    others = [column for column in columns if column not in texts]
+    passes = [_profile(table, name, alike[at:at + PROFILED_TOGETHER]) for alike in (texts, others) for at in range(0, len(alike), PROFILED_TOGETHER)]
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _profile(table: DataFrame, name: str, columns: list[str]) -> DataFrame:
     figures = []
     for column in columns:
         value = F.col(column)

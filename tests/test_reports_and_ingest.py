@@ -140,6 +140,14 @@ def test_text_rows_keep_what_no_column_takes(spark, tmp_path):
     assert [(row.cells.icms_debit, row.cells.cnpj, row.others) for row in rows] == [("1", None, {"Nota": "a & b"}), ("2", None, {"Nota": ""})]
 
 
+def test_numbers_are_profiled_apart_from_texts(spark):
+    # made-up rows; '' isn't filled, white space is
+    table = spark.createDataFrame([("", 10), (" ", 9), (None, None)], "note string, amount bigint")
+    profile = typed_workbooks.profile(table, "sheet", ["note", "amount"])
+    assert {tuple(row) for row in profile.collect()} == {("sheet", "note", 3, 1, " ", " "), ("sheet", "amount", 3, 2, "9", "10")}
+    assert "HashAggregate" in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_required_column_that_a_sheet_lacks_is_named(spark, tmp_path):
     workbook(tmp_path / "items.xlsx", ["CNPJ", "CST ICMS", "Vlr ICMS"], [["1", "000", "2"]])
     files = spark.createDataFrame([(str(tmp_path / "items.xlsx"), "fiscal_items")], "path string, table_name string")
