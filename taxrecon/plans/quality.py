@@ -19,7 +19,7 @@ from taxrecon.plans.sql_parts import period_date as period_date_sql
 from taxrecon.plans.sql_parts import period_year as period_year_sql
 from taxrecon.plans.sql_parts import strip as strip_sql
 from taxrecon.schemas import REQUIRED_COLUMNS
-from taxrecon.session import run_dir
+from taxrecon.session import open_partitions, run_dir
 from taxrecon.sources import manifest, sinks
 from taxrecon.sources.tables import read_table, table_path
 
@@ -42,7 +42,8 @@ def typed_ingest(items: DataFrame, out_dir: str) -> str:
     after a stop leaves the same tables.
     """
     rows = quality.with_rule_flags(items).withColumn("failed_rules", quality.failed_rules())
-    return sinks.write_table(rows, f"{out_dir}/items", partition_by=quality.INGEST_PARTITIONS)
+    with open_partitions(items.sparkSession):
+        return sinks.write_table(rows, f"{out_dir}/items", partition_by=quality.INGEST_PARTITIONS)
 
 
 def typed_items(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from taxrecon.operators import quality
+from taxrecon.session import open_partitions
 from taxrecon.streaming.common import read_arrivals, run, trigger_kwargs
 
 
@@ -27,7 +28,8 @@ def start_typed_ingest(spark: SparkSession, landing_dir: str, out_dir: str, chec
 def ingest_available(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived so far, then stop."""
-    run(start_typed_ingest(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
+    with open_partitions(spark):
+        run(start_typed_ingest(spark, landing_dir, out_dir, checkpoint_dir, max_files_per_trigger))
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
